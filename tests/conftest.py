@@ -63,7 +63,7 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
+    if v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return v.date().isoformat() if isinstance(v, (pd.Timestamp, dt.datetime)) else v
