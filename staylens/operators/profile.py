@@ -77,20 +77,30 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return _wide_to_long(wide, {"data_type": cols, "distinct": cols})
 
 
-def approx_distinct_counts(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01,
+def approx_distinct_counts(df: DataFrame, cols: list[str] | None = None, lg_k: int = 14,
                            exact_below: int = 200) -> DataFrame:
-    """Distinct counts by HyperLogLog++ in one pass, made exact for small counts.
+    """Distinct counts from mergeable HyperLogLog sketches in one pass
+    (relative standard error about 1.04 / 2^(lg_k/2), 0.8% for lg_k 14),
+    made exact for small counts.
 
-    Columns whose estimate is below ``exact_below`` are recounted exactly; for
-    such low-cardinality columns the partial aggregation leaves at most that
-    many values per task, so the exact recount is cheap at any row count.
+    Doubles are sketched through their text form (the sketch takes integers,
+    text and bytes).  Columns estimated below ``exact_below`` are recounted
+    exactly with ``collect_set``, whose size is bounded by that estimate.
     """
     cols = cols or df.columns
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols]).first()
+    types = dict(df.dtypes)
+
+    def sketched(c: str) -> Column:
+        x = F.col(c)
+        if types[c] not in ("bigint", "int", "string", "binary"):
+            x = x.cast("string")
+        return F.hll_sketch_estimate(F.hll_sketch_agg(x, lg_k))
+
+    est = df.agg(*[sketched(c).alias(c) for c in cols]).first()
     small = [c for c in cols if est[c] < exact_below]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
+        row = df.agg(*[F.size(F.collect_set(F.col(c))).alias(c) for c in small]).first()
         exact = {c: row[c] for c in small}
     spark = df.sparkSession
     rows = [(c, int(exact.get(c, est[c]))) for c in cols]

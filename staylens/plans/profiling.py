@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.listing_attrs import AMENITY_PHRASES, EXPLORATORY_AMENITIES, property_group
 from ..functions.parse import parse_money
+from ..functions.scores import GENERAL_SCORE_WEIGHTS_EXPLORATORY, general_score
 from ..operators import encode, outliers
 from ..operators import profile as prof
+from ..operators.fill import fill_cascade
 from ..sources import tables
-from ..sources.schemas import LISTINGS_RAW, REVIEWS_RAW
-from .listing_values import LISTINGS_ONCE_SQL, PRICE_SQL
+from ..sources.schemas import LISTINGS_RAW
+from .listing_values import CASCADE_LEVELS, LISTINGS_ONCE_SQL, PRICE_SQL
 
 # Numeric listing attributes that are standardised, scaled and fenced.
 ATTRIBUTE_COLUMNS = ["accommodates", "bedrooms", "beds", "minimum_nights", "maximum_nights",
@@ -28,8 +31,6 @@ SPREAD_CATEGORIES = ["room_type", "neighbourhood_cleansed", "instant_bookable",
 
 _NUMERIC = {"bigint", "double"}
 _LISTING_TYPES = {f.name: f.dataType.simpleString() for f in LISTINGS_RAW.fields}
-_REVIEW_TYPES = {f.name: f.dataType.simpleString() for f in REVIEWS_RAW.fields}
-_DUCK_TYPES = {"bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR"}
 
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,3 +361,55 @@ v AS (SELECT DISTINCT room_type AS lv FROM l WHERE room_type IS NOT NULL ORDER B
 SELECT id, 'room_type_' || lv AS feature, CAST(coalesce(room_type = lv, false) AS INTEGER) AS value
 FROM l CROSS JOIN v
 """
+
+
+# ---------------------------------------------------------------- exploratory report
+
+PROFILE_SCHEMA = "section string, column string, level string, metric string, value double"
+
+
+def _long_report(df: DataFrame, section: str, column: str, level: str | None,
+                 metrics: list[str]) -> DataFrame:
+    lv = F.col(level).cast("string") if level else F.lit(None).cast("string")
+    structs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+    return df.select(F.lit(section).alias("section"), F.col(column).cast("string").alias("column"),
+                     lv.alias("level"), F.explode(F.array(*structs)).alias("x")
+                     ).select("section", "column", "level", "x.metric", "x.value")
+
+
+def listings_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploratory profile in one long table: overview, missing values,
+    outlier counts before and after capping, group means with the price-fill
+    cascade, correlations and price spreads, plus the exploratory variant of
+    the feature build (six amenities, 0.3/0.3/0.4 general score, boats apart).
+    """
+    stored = tables.listings_as_stored(spark, data_dir)
+    once = _priced(spark, data_dir)
+    parts = [_long_report(prof.overview(stored), "overview", "column", None, ["rows", "nulls"]),
+             _long_report(prof.missing_values(stored), "missing", "column", None, ["n_miss", "ratio"])]
+    f = outliers.fences(once, FENCE_COLUMNS)
+    parts.append(_long_report(outliers.check(once, FENCE_COLUMNS, f), "outliers_before", "column", None,
+                              ["n_outliers"]))
+    capped = outliers.cap_wide(once, FENCE_COLUMNS, f)
+    parts.append(_long_report(outliers.check(capped, FENCE_COLUMNS, f), "outliers_after", "column", None,
+                              ["n_outliers"]))
+    variant = (once.withColumn("property_group", property_group(boats_apart=True))
+               .withColumns({n: F.coalesce(F.col("amenities").contains(AMENITY_PHRASES[n]), F.lit(False))
+                             .cast("double") for n in EXPLORATORY_AMENITIES})
+               .withColumn("general_score", general_score(GENERAL_SCORE_WEIGHTS_EXPLORATORY)))
+    filled = fill_cascade(variant, "price", CASCADE_LEVELS, out="price_filled", level_col="fill_level")
+    parts.append(_long_report(
+        filled.groupBy("property_group").agg(F.count(F.lit(1)).alias("n"),
+                                             F.avg("price_filled").alias("mean_price"),
+                                             F.avg("general_score").alias("mean_general_score"),
+                                             *[F.avg(n).alias(f"share_{n}") for n in EXPLORATORY_AMENITIES]),
+        "group_means", "property_group", None,
+        ["n", "mean_price", "mean_general_score"] + [f"share_{n}" for n in EXPLORATORY_AMENITIES]))
+    parts.append(_long_report(prof.correlations(once, CORRELATION_COLUMNS), "correlation", "col_a", "col_b",
+                              ["n", "r"]))
+    parts.append(_long_report(prof.spread_by_category(once, SPREAD_CATEGORIES, "price"), "price_spread",
+                              "column", "level", ["n", "q1", "median", "q3", "low_whisker", "high_whisker"]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
