@@ -186,7 +186,7 @@ def boosted(trees: int = 100, rate: float = 0.1, depth: int = 6, column_share: f
     share = "all" if column_share >= 1.0 else str(column_share)
     return GBTRegressor(maxIter=trees, stepSize=rate, maxDepth=depth, seed=seed, maxBins=max_bins,
                         featureSubsetStrategy=share, lossType=loss, minInstancesPerNode=min_leaf,
-                        checkpointInterval=-1)
+                        checkpointInterval=10)
 
 
 @dataclass
