@@ -56,8 +56,19 @@ class Stats:
         return float(max(self.yy - self.sy * self.sy / self.n, 0.0))
 
 
+WIDE = 16
+
+
 def stats_by(df: DataFrame, features: list[str], label: str, group: Column | None = None) -> dict:
-    """Sufficient statistics per group value (one aggregate, one pass)."""
+    """Sufficient statistics per group value (one pass over the data).
+
+    Up to ``WIDE`` features this is one SQL aggregate.  Beyond that the
+    p(p+1)/2 cross-product sums make a very wide aggregate, so each task
+    instead folds its rows into per-group NumPy partial sums (one row per
+    group per task) and a grouped sum combines the partials.
+    """
+    if len(features) > WIDE:
+        return _stats_by_partials(df, features, label, group)
     x = [F.col(f).cast("double") for f in features]
     y = F.col(label).cast("double")
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("yy")]
@@ -173,3 +184,44 @@ def cross_validate(stats: dict, folds: list, alpha: float = 0.0) -> list[dict]:
             "test_r2": 1 - te_sse / test.sst() if test.sst() > 0 else None,
         })
     return out
+
+
+def _stats_by_partials(df: DataFrame, features: list[str], label: str, group: Column | None) -> dict:
+    import pandas as pd
+
+    p = len(features)
+    g = group.alias("g") if group is not None else F.lit(0).alias("g")
+    rows = df.select(g, *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)],
+                     F.col(label).cast("double").alias("y"))
+    xcols = [f"x{i}" for i in range(p)]
+    schema = "g int, n double, sy double, yy double, sx array<double>, xy array<double>, xx array<double>"
+
+    def partial(batches):
+        acc = {}
+        for pdf in batches:
+            for key, part in pdf.groupby("g"):
+                x = part[xcols].to_numpy(float)
+                y = part["y"].to_numpy(float)
+                cur = (len(y), y.sum(), y @ y, x.sum(0), x.T @ y, x.T @ x)
+                if key in acc:
+                    acc[key] = tuple(a + b for a, b in zip(acc[key], cur))
+                else:
+                    acc[key] = cur
+        for key, (n, sy, yy, sx, xy, xx) in acc.items():
+            yield pd.DataFrame({"g": [int(key)], "n": [float(n)], "sy": [sy], "yy": [yy],
+                                "sx": [sx.tolist()], "xy": [xy.tolist()], "xx": [xx.ravel().tolist()]})
+
+    def combine(pdf):
+        return pd.DataFrame({
+            "g": [int(pdf["g"].iloc[0])], "n": [pdf["n"].sum()], "sy": [pdf["sy"].sum()],
+            "yy": [pdf["yy"].sum()],
+            "sx": [np.sum(np.stack(pdf["sx"].to_numpy()), 0).tolist()],
+            "xy": [np.sum(np.stack(pdf["xy"].to_numpy()), 0).tolist()],
+            "xx": [np.sum(np.stack(pdf["xx"].to_numpy()), 0).tolist()]})
+
+    summed = rows.mapInPandas(partial, schema).groupBy("g").applyInPandas(combine, schema)
+    out = {}
+    for r in summed.collect():
+        out[r["g"]] = Stats(r["n"], np.array(r["sx"]), r["sy"], np.array(r["xx"]).reshape(p, p),
+                            np.array(r["xy"]), r["yy"])
+    return out

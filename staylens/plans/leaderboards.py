@@ -50,9 +50,17 @@ def top_rated(listings: DataFrame, top_n: int = 10, min_reviews: int = 10,
     return ranked.select("rank", "id", "name", "listing_url", "weighted_score")
 
 
+def active() -> F.Column:
+    return F.col("has_availability") == "t"
+
+
+def superhost() -> F.Column:
+    return F.col("host_is_superhost") == "t"
+
+
 def top_rated_listings(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Ten best-rated active listings with enough reviews; writes the board."""
-    board = top_rated(tables.listings(spark, data_dir), top_n)
+    board = top_rated(tables.listings(spark, data_dir, active()), top_n)
     return publish_table(spark, board, LEADERBOARD_DIR, "top_rated")
 
 
@@ -95,7 +103,7 @@ def superhost_listings_board(listings: DataFrame, as_of: str = DEFAULT_AS_OF,
 def top_superhost_listings(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                            top_n: int = 10) -> DataFrame:
     """Ten superhost listings with the most reviews; a host may hold several places."""
-    board = superhost_listings_board(tables.listings(spark, data_dir), as_of, top_n)
+    board = superhost_listings_board(tables.listings(spark, data_dir, superhost()), as_of, top_n)
     return publish_table(spark, board, LEADERBOARD_DIR, "top_superhost")
 
 
@@ -144,7 +152,7 @@ def superhosts_by_host(listings: DataFrame, top_n: int = 10) -> DataFrame:
 
 
 def superhost_leaderboard_by_host(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
-    return superhosts_by_host(tables.listings(spark, data_dir), top_n)
+    return superhosts_by_host(tables.listings(spark, data_dir, superhost()), top_n)
 
 
 SUPERHOST_LEADERBOARD_BY_HOST_SQL = f"""
@@ -208,7 +216,8 @@ def most_loved(listings: DataFrame, reviews: DataFrame, shortlist: int = 1000,
 
 def most_loved_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 21 listings blending review volume and score; writes the board."""
-    board = most_loved(tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
+    board = most_loved(tables.listings(spark, data_dir, active()),
+                       tables.reviews(spark, data_dir, F.col("comments").isNotNull()))
     return publish_table(spark, board, LEADERBOARD_DIR, "most_loved")
 
 
@@ -290,7 +299,7 @@ def reviews_of_top(top: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def reviews_of_top_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    top = top_rated(tables.listings(spark, data_dir))
+    top = top_rated(tables.listings(spark, data_dir, active()))
     return reviews_of_top(top, tables.reviews_as_stored(spark, data_dir))
 
 

@@ -70,7 +70,9 @@ def search_names(listings: DataFrame, text: str) -> DataFrame:
 
 
 def listing_name_search(spark: SparkSession, data_dir: str, text: str = "canal") -> DataFrame:
-    return search_names(tables.listings(spark, data_dir), text)
+    """Listings whose title contains ``text`` (any case), one per distinct title."""
+    hit = F.lower("name").contains(F.lit(text.lower()))
+    return search_names(tables.listings(spark, data_dir, hit), text)
 
 
 LISTING_NAME_SEARCH_SQL = f"""

@@ -7,7 +7,7 @@ carry exact repeated rows, return each key once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from .schemas import RAW_SCHEMAS
 
@@ -31,9 +31,15 @@ def once_by(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings, each id once."""
-    return once_by(read_table(spark, data_dir, "listings"), "id")
+def listings(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Listings, each id once.
+
+    ``where`` is applied before the de-duplication: rows sharing an id are
+    identical, so filtering first gives the same rows while letting the
+    predicate reach the Parquet scan and shrinking the shuffle.
+    """
+    raw = read_table(spark, data_dir, "listings")
+    return once_by(raw if where is None else raw.where(where), "id")
 
 
 def listings_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +47,10 @@ def listings_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
 
 
-def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews, each review id once."""
-    return once_by(read_table(spark, data_dir, "reviews"), "id")
+def reviews(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Reviews, each review id once (``where`` applied first, as for listings)."""
+    raw = read_table(spark, data_dir, "reviews")
+    return once_by(raw if where is None else raw.where(where), "id")
 
 
 def reviews_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
