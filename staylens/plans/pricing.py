@@ -21,7 +21,7 @@ from ..operators import knn as knn_op
 from ..operators import linear as lin
 from ..operators import models as md
 from ..operators.outliers import fences
-from ..session import cut_lineage, run_path, storage_path
+from ..session import run_path, sized, storage_path
 from ..sources import tables
 from .listing_values import LISTINGS_ONCE_SQL, PRICE_SQL
 
@@ -165,7 +165,7 @@ def training_frame(listings: DataFrame, test_fraction: float = 0.2, seed: int =
             .withColumn("label", F.least(F.col("price"), F.col("price_up")))
             .withColumn("is_test", md.holdout(feats, test_fraction, seed))
             .drop("price_up"))
-    return cut_lineage(rows)
+    return sized(rows)
 
 
 def forest(trees: int = 100, seed: int = 42, max_depth: int = 12,
@@ -186,7 +186,7 @@ def boosted(trees: int = 100, rate: float = 0.1, depth: int = 6, column_share: f
     share = "all" if column_share >= 1.0 else str(column_share)
     return GBTRegressor(maxIter=trees, stepSize=rate, maxDepth=depth, seed=seed, maxBins=max_bins,
                         featureSubsetStrategy=share, lossType=loss, minInstancesPerNode=min_leaf,
-                        checkpointInterval=10)
+                        checkpointInterval=25)
 
 
 @dataclass

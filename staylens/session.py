@@ -90,3 +90,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Checkpoint ``df`` and narrow it to about one partition per
+    ``rows_per_partition`` rows.
+
+    Iterative fits run one job per step (per tree level, per k-means round);
+    on a small input most of each job is task overhead, while a large input
+    keeps one partition per slice of rows.  Coalescing is narrow: no shuffle.
+    """
+    cut = cut_lineage(df)
+    wanted = max(1, -(-cut.count() // rows_per_partition))
+    return cut.coalesce(wanted) if wanted < cut.rdd.getNumPartitions() else cut
