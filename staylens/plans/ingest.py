@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parse import parse_date, parse_flag, parse_money
-from ..session import run_path, storage_path
+from ..session import run_path
+from ..sources.store import publish_table
 from ..sources import tables
 from ..sources.schemas import TYPED_LISTING_COLUMNS
 from .listing_values import LISTINGS_ONCE_SQL, PRICE_SQL, date_sql
@@ -46,9 +47,7 @@ def type_listings(raw: DataFrame) -> DataFrame:
 
 def ingest_listings_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IngestReport]:
     raw = tables.listings_as_stored(spark, data_dir)
-    path = storage_path(spark, "tables", "listings")
-    type_listings(tables.once_by(raw, "id")).write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
+    written = publish_table(spark, type_listings(tables.once_by(raw, "id")), "tables", "listings")
     report = IngestReport("listings", raw.count(), written.count())
     log.info("ingest %s: read %d rows, wrote %d", report.table, report.rows_read, report.rows_written)
     return written, report
@@ -95,9 +94,7 @@ def ingest_reviews_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
              .withColumn("listing_known", F.coalesce("listing_known", F.lit(False)))
              .select("id", "listing_id", "review_date", "reviewer_id", "reviewer_name", "comments",
                      "listing_known"))
-    path = storage_path(spark, "tables", "reviews")
-    typed.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
+    written = publish_table(spark, typed, "tables", "reviews")
     orphans = written.where(~F.col("listing_known")).count()
     report = IngestReport("reviews", raw.count(), written.count(), orphans)
     log.info("ingest reviews: read %d rows, wrote %d, %d of unknown listings",

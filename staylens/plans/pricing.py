@@ -21,7 +21,8 @@ from ..operators import knn as knn_op
 from ..operators import linear as lin
 from ..operators import models as md
 from ..operators.outliers import fences
-from ..session import run_path, sized, storage_path
+from ..session import run_path, sized
+from ..sources.store import latest_model_path, save_model
 from ..sources import tables
 from .listing_values import LISTINGS_ONCE_SQL, PRICE_SQL
 
@@ -214,7 +215,7 @@ def train_forest(spark: SparkSession, data_dir: str, trees: int = 100, seed: int
     frame = training_frame(tables.listings(spark, data_dir), seed=seed)
     fitted = fit_and_score(frame, forest(trees, seed))
     _report("forest", fitted)
-    fitted.model.write().overwrite().save(storage_path(spark, "models", "price_forest"))
+    save_model(spark, fitted.model, "models", "price_forest")
     return fitted
 
 
@@ -244,7 +245,7 @@ def feature_importance(spark: SparkSession, data_dir: str, num: int = 10) -> Dat
 def quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested nightly price for every quote request from the saved model."""
     train_forest(spark, data_dir)
-    model = PipelineModel.load(storage_path(spark, "models", "price_forest"))
+    model = PipelineModel.load(latest_model_path(spark, "models", "price_forest"))
     requests = md.request_features(tables.quote_requests(spark, data_dir))
     return md.scored(model, requests, ["request_id"]).withColumnRenamed("prediction", "suggested_price")
 
@@ -256,7 +257,7 @@ def price_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = md.request_features(tables.quote_requests(spark, data_dir))
     before = md.scored(fitted.model, requests, ["request_id"]).withColumnRenamed("prediction", "before")
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(storage_path(fresh, "models", "price_forest"))
+    reloaded = PipelineModel.load(latest_model_path(fresh, "models", "price_forest"))
     fresh_requests = md.request_features(tables.quote_requests(fresh, data_dir))
     after_path = run_path(spark, "models", "price_forest_quotes")
     (md.scored(reloaded, fresh_requests, ["request_id"]).withColumnRenamed("prediction", "after")

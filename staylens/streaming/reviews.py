@@ -10,13 +10,14 @@ left off without losing or repeating a batch:
   once through its own metadata log;
 * the per-listing jobs keep running aggregates in the state store and, for
   each batch, write the rows it changed to ``updates/batch_id=N``.  A replayed
-  batch rewrites exactly the same folder, so the current value of a listing is
+  batch repeats exactly the same rows, so the current value of a listing is
   its row from the highest batch id.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,11 @@ def reviews_stream_ingest(spark: SparkSession, data_dir: str, max_files: int | N
 
 def _run_updates(agg: DataFrame, root: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
+        # A replayed batch writes the same rows again under a new attempt
+        # folder; readers take one row per key from the highest batch, so a
+        # repeat changes nothing and no earlier output is ever removed.
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{root}/updates/batch_id={batch_id}/attempt={attempt}")
 
     query = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{root}/checkpoint")
@@ -95,7 +100,7 @@ def current_state(spark: SparkSession, root: str, key: str, value_cols: list[str
         updates = spark.read.parquet(f"{root}/updates")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    latest = F.max_by(F.struct(*value_cols), F.col("batch_id"))
+    latest = F.max_by(F.struct(*value_cols), F.struct("batch_id", "attempt"))
     return updates.groupBy(key).agg(latest.alias("s")).select(key, *[f"s.{c}" for c in value_cols])
 
 

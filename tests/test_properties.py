@@ -18,6 +18,7 @@ from staylens.plans import profiling as pf
 from staylens.plans import recommend as rc
 from staylens.plans import sentiment as se
 from staylens.sources import tables
+from staylens.sources.store import read_published
 from staylens.streaming import reviews as sr
 
 
@@ -128,8 +129,7 @@ def test_text_vectors_are_token_means(spark, data_dir):
 
 def test_word_vector_recommendations(spark, data_dir):
     out = rows_of(rc.similar_listings_word_vectors(spark, data_dir))
-    stored = {r["id"]: r for r in rows_of(spark.read.parquet(
-        rc.storage_path(spark, "recommend", "band_vectors")))}
+    stored = {r["id"]: r for r in rows_of(read_published(spark, "recommend", "band_vectors"))}
     requests = {r["request_id"]: r for r in rows_of(tables.rec_requests(spark, data_dir))}
     by_req = {}
     for r in out:
@@ -182,3 +182,14 @@ def test_best_commented_uses_review_scores(spark, data_dir):
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     means = [round(r["mean_sentiment"], 9) for r in top]
     assert means == sorted(means, reverse=True)
+
+
+def test_publishing_keeps_versions_and_reads_the_latest(spark):
+    from staylens.sources.store import publish_table, publish_together
+    first = spark.createDataFrame([(1, "a")], "k int, v string")
+    second = spark.createDataFrame([(2, "b"), (3, "c")], "k int, v string")
+    publish_table(spark, first, "checks", "board")
+    publish_together(spark, {"board": second, "other": first}, "checks")
+    latest = sorted(r["k"] for r in read_published(spark, "checks", "board").collect())
+    assert latest == [2, 3]
+    assert [r["k"] for r in read_published(spark, "checks", "other").collect()] == [1]
