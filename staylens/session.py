@@ -46,19 +46,19 @@ def build_session(master: str | None = None, app_name: str = "staylens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, or an error."""
+    """The checkpoint folder of the session, configured if it has none.
+
+    ``spark.checkpoint.dir`` wins when set.  Otherwise the folder becomes
+    ``<storage root>/checkpoints`` -- under the explicit storage setting or
+    the warehouse folder where the cluster keeps managed tables -- so
+    checkpoints land on the same shared storage as the published tables.
+    """
     found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an object-store or HDFS folder) before running jobs "
-            "that write or checkpoint")
-    return found
+    if found:
+        return found
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    spark.sparkContext.setCheckpointDir(configured or storage_root(spark) + "/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
 
 
 def storage_root(spark: SparkSession) -> str:
