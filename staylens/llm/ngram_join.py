@@ -78,8 +78,8 @@ def _profile(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         rows = [(len(s), int(np.searchsorted(s, CENSUS_END)), *_digest(s))
                 for _, s in shingle_sets(batch["text"], size)]
         columns = np.array(rows, np.int64).reshape(-1, 4).T
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns)],
-                                         ["doc_id", "n_shingles", "in_census", "digest", "digest2"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], *map(pa.array, columns)],
+                                         ["doc_id", "row", "n_shingles", "in_census", "digest", "digest2"])
 
 
 def _blobs(keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
@@ -151,14 +151,12 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
     for batch in batches:
         sets = [s.view(np.int64) for _, s in shingle_sets(batch["text"], size)]
         offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-        digests = [_digest(s.view(np.uint64))[0] for s in sets]
         shingles = pa.ListArray.from_arrays(offsets, np.concatenate([*sets, np.zeros(0, np.int64)]))
-        yield pa.RecordBatch.from_arrays([batch["node"], batch["digest"], pa.array(digests, pa.int64()), shingles],
-                                         ["node", "digest", "found", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["node"], shingles], ["node", "shingles"])
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """Index keys of each set: ``node, n, alone, key``.
+    """Index keys of each set: ``node, n, alone, keys``.
 
     ``alone`` counts the shingles that no other set holds.  They come first in
     the order and match nothing, so they use up the differences allowed.
@@ -178,10 +176,9 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("singles", F.expr("least(size(rare), missing + 1 - alone)"))
         .withColumn("row", F.expr("""if(alone + singles > missing, 0,
             least(size(frequent), 2 + missing + differing - 2 * (alone + singles)))"""))
-        .withColumn("key", F.expr("""explode(concat(slice(rare, 1, singles),
-            if(row < 2, array(), transform(slice(frequent, 1, greatest(row - 1, 0)),
-               (x, i) -> xxhash64(x, frequent[i + 1])))))"""))
-        .select("node", "n", "alone", "key")
+        .withColumn("keys", F.expr("""concat(slice(rare, 1, singles), if(row < 2, array(),
+            transform(slice(frequent, 1, greatest(row - 1, 0)), (x, i) -> xxhash64(x, frequent[i + 1]))))"""))
+        .select("node", "n", "alone", "keys")
     )
 
 
@@ -202,7 +199,8 @@ def _possible(a: str, b: str, percent: int) -> str:
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect every group of similar sets (not all links in it)."""
-    keys = cut_lineage(_keys(sets, percent))
+    indexed = cut_lineage(_keys(sets, percent))
+    keys = indexed.withColumn("key", F.explode("keys")).drop("keys")
     centre = keys.groupBy("key").agg(F.min(F.struct(F.expr("alone / n").alias("changed"), "node", "n", "alone")).alias("c"),
                                      F.count("*").alias("times")).where("times > 1")
     near = (keys.alias("k").join(centre.alias("h"), "key")
@@ -211,13 +209,19 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
             .groupBy("a", "b").count())
     best = near.groupBy("a").agg(F.max(F.struct("count", "b")).alias("m")).select("a", F.col("m.b").alias("b"))
     first = cut_lineage(_verify(best, sets, percent))
-    grouped = (keys.join(components(first).withColumnRenamed("component", "part"), "node", "left")
+    grouped = (indexed.join(components(first).withColumnRenamed("component", "part"), "node", "left")
                .withColumn("part", F.coalesce("part", "node")))
-    open_keys = grouped.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("key")
-    left = cut_lineage(grouped.join(open_keys, "key"))
-    pairs = (left.alias("x").join(left.alias("y"), F.expr(
-        f"x.key = y.key AND x.part < y.part AND {_possible('x.', 'y.', percent)}"))
-        .selectExpr("x.node AS a", "y.node AS b").distinct())
+    mixed = (grouped.select("part", F.explode("keys").alias("key"))
+             .groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("key"))
+    # Keys that only one part of the index holds can lead to no new link.  A pair
+    # meets at its smallest remaining common key alone.
+    left = (grouped.withColumn("key", F.explode("keys")).drop("keys").join(mixed, "key")
+            .groupBy("node", "n", "alone", "part").agg(F.sort_array(F.collect_list("key")).alias("keys")))
+    left = cut_lineage(left.selectExpr("*", "posexplode(keys) AS (i, key)")
+                       .withColumn("smaller", F.expr("slice(keys, 1, i)")).drop("keys", "i"))
+    pairs = left.alias("x").join(left.alias("y"), F.expr(
+        f"x.key = y.key AND x.part < y.part AND {_possible('x.', 'y.', percent)} AND NOT arrays_overlap(x.smaller, y.smaller)")
+    ).selectExpr("x.node AS a", "y.node AS b")
     return first.unionByName(_verify(pairs, sets, percent))
 
 
@@ -236,23 +240,25 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))  # tells rows of one id apart
     spark = docs.sparkSession
     buckets = max(1024, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     profile = cut_lineage(docs.mapInArrow(
         lambda rows: _profile(rows, size),
-        "doc_id long, n_shingles long, in_census long, digest long, digest2 long"))
-    classes = (profile.where("n_shingles > 0").groupBy("digest", "digest2", "n_shingles", "in_census")
-               .agg(F.min("doc_id").alias("node")).where("node is not null"))
+        "doc_id long, row long, n_shingles long, in_census long, digest long, digest2 long"))
+    classes = (profile.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "digest2", "n_shingles", "in_census")
+               .agg(F.min(F.struct("doc_id", "row")).alias("first"))
+               .select("digest", "digest2", "n_shingles", "in_census", "first.row", F.col("first.doc_id").alias("node")))
     shared = (docs.select("text").mapInArrow(lambda rows: _census_entries(rows, size, buckets),
                                              "bucket long, x binary, y binary")
               .groupBy("bucket").applyInArrow(_settle, "digest long, shared long")
               .groupBy("digest").agg(F.sum("shared").alias("shared")))
     likely = (classes.join(shared, "digest", "left")
               .where(f"coalesce(shared, 0) >= in_census - n_shingles * {100 - percent} div 100")
-              .select("node", "digest"))
-    sets = (docs.join(likely, docs.doc_id == likely.node).select("node", "digest", "text")
-            .mapInArrow(lambda rows: _sets(rows, size), "node long, digest long, found long, shingles array<long>")
-            .where("digest = found").dropDuplicates(["node", "digest"]).drop("digest", "found"))
+              .select("node", "row"))
+    sets = (docs.join(likely, (docs.doc_id == likely.node) & (docs.row == likely.row))
+            .dropDuplicates(["node"]).select("node", "text")
+            .mapInArrow(lambda rows: _sets(rows, size), "node long, shingles array<long>"))
     parts = components(_links(cut_lineage(sets), percent))
     group = (classes.join(parts, "node", "left")
              .select("digest", "digest2", F.coalesce("component", "node").alias("component")))
