@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .bpe_count import count_tokens
+from .decontaminate import find_passages
+from .language_id import identify_languages
 from .language_model import score_texts
+from .near_vectors import near_vectors
 from .ngram_join import ngram_groups
+from .url_rules import UNWANTED, judge_urls, site_rule
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +34,35 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likelihood of every document, learned from six in seven of them."""
     return score_texts(_table(spark, data_dir, "documents"), F.expr("crc32(string(doc_id)) % 7 <> 2"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return near_vectors(_table(spark, data_dir, "embeddings"), 0.95)
+
+
+#: What is known about single sites.
+SITE_RULES = [
+    site_rule("net", "/", "block"),
+    site_rule("example.net", "/en/", "allow"),
+    site_rule("example.com", "/de/", "block"),
+    site_rule("org", "/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may enter the corpus, by their URL."""
+    return judge_urls(_table(spark, data_dir, "pages"), SITE_RULES + UNWANTED)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain passages of the benchmark."""
+    return find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three in four of them."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 = 2")
+    docs = _table(spark, data_dir, "documents")
+    return (identify_languages(docs, ~held_out)
+            .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"))
