@@ -1,5 +1,72 @@
-"""Turn raw documents into a cleaned, de-duplicated and balanced training corpus."""
+"""Turn raw documents into a clean, de-duplicated and balanced training corpus.
+
+Every stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps,
+with the columns they came with; the last one adds why a document was drawn.
+"""
 
 from __future__ import annotations
 
-STAGES: list = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.llm.decontaminate import find_passages
+from staylens.llm.jobs import SURROGATE_KEY
+from staylens.llm.language_id import UNDETERMINED, identify_languages
+from staylens.llm.mixing import mix
+from staylens.llm.ngram_join import ngram_groups
+from staylens.llm.surrogates import replace_personal_data
+from staylens.llm.topics import with_topics
+from staylens.session import run_path
+
+
+def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents in no recognisable language: null, empty or without letters."""
+    rejected = identify_languages(docs, F.lit(True)).where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct()
+    return docs.join(rejected, "doc_id", "left_anti")
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Of documents that share 80% of their five-word shingles, keep the smallest id."""
+    copies = ngram_groups(docs, size=5, percent=80).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti")
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that contain a passage of the benchmark."""
+    leaks = find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti")
+
+
+def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace personal data in all texts."""
+    columns = docs.columns
+    return replace_personal_data(docs, spark.conf.get(SURROGATE_KEY, "not secret")).select(*columns)
+
+
+def balance(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Draw documents so that no source, language or topic dominates."""
+    chosen = mix(with_topics(docs), ["source", "lang", "topic"]).where("drawn").select("doc_id", "topic", "probability")
+    return docs.join(chosen.dropDuplicates(["doc_id"]), "doc_id")
+
+
+STAGES = [
+    ("language", keep_readable),
+    ("near_duplicates", keep_one_of_each_group),
+    ("decontamination", drop_benchmark_passages),
+    ("personal_data", hide_personal_data),
+    ("mixing", balance),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a data folder.
+
+    Each stage's result is written below the shared storage root and read again,
+    so a lost executor never sets the run back by more than a stage.
+    """
+    folder = run_path(spark, "corpus")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for name, stage in STAGES:
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+    return docs

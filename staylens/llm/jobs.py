@@ -7,14 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_path
 from ..sources.tables import table_path
 from .bpe_count import count_tokens
 from .decontaminate import find_passages
 from .language_id import identify_languages
 from .language_model import score_texts
+from .mixing import mix
 from .near_vectors import near_vectors
 from .ngram_join import ngram_groups
+from .surrogates import replace_personal_data
+from .topics import with_topics
 from .url_rules import UNWANTED, judge_urls, site_rule
+from .warc import read_archives, write_archives
+
+SURROGATE_KEY = "spark.staylens.surrogates.key"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +73,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     return (identify_languages(docs, ~held_out)
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, repeated content once, and list what the archives hold."""
+    folder = run_path(spark, "archives")
+    write_archives(_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced.
+
+    ``spark.staylens.surrogates.key`` holds the secret key for production use.
+    """
+    return replace_personal_data(_table(spark, data_dir, "documents"), spark.conf.get(SURROGATE_KEY, "not secret"))
+
+
+def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to train on so that no source, language or topic dominates."""
+    return mix(with_topics(_table(spark, data_dir, "documents")), ["source", "lang", "topic"])
