@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .parse import plain_number
+
 # Amenity flags: output column and the case-sensitive phrase searched for in the
 # raw amenities text.  The text is searched, not parsed, so 'Kitchenette' also
 # sets has_kitchen.
@@ -62,7 +64,7 @@ def bathrooms_by_words(c: str | Column = "bathrooms_text") -> Column:
     for word in BATH_WORDS_REMOVED:
         stripped = F.replace(stripped, F.lit(word), F.lit(""))
     return (F.when(c.isin(*HALF_BATH_PHRASES), F.lit(0.5))
-            .otherwise(F.trim(stripped).try_cast("double")))
+            .otherwise(plain_number(F.trim(stripped))))
 
 
 # Property groups: the first substring rule that the property type meets wins.

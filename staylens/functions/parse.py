@@ -21,10 +21,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def plain_number(c: str | Column) -> Column:
+    """A text of digits with an optional sign and decimal part as a double.
+
+    A cast alone would also read 'NaN', 'inf', '12d' and ' 7', and one NaN spoils
+    every mean after it.
+    """
+    c = _col(c)
+    return F.when(c.rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), c.try_cast("double"))
+
+
 def parse_money(c: str | Column) -> Column:
     """'$1,234.00' -> 1234.0: drop one leading '$' and every ',', read a number."""
-    cleaned = F.regexp_replace(F.regexp_replace(_col(c), r"^\$", ""), ",", "")
-    return cleaned.try_cast("double")
+    return plain_number(F.regexp_replace(F.regexp_replace(_col(c), r"^\$", ""), ",", ""))
 
 
 def parse_date(c: str | Column) -> Column:
@@ -72,10 +81,3 @@ def review_count(number_of_reviews="number_of_reviews",
     """number_of_reviews + 12 * reviews_per_month (null if either is null)."""
     return _col(number_of_reviews) + F.lit(12.0) * _col(reviews_per_month)
 
-
-def log_target(c: str | Column) -> Column:
-    return F.log1p(_col(c))
-
-
-def unlog_target(c: str | Column) -> Column:
-    return F.expm1(_col(c))

@@ -4,11 +4,7 @@ A comment is split on white space and lower-cased; a token matches a lexicon
 term when it equals it, or equals it once leading and trailing punctuation is
 stripped.  The score is s / sqrt(s^2 + 15) for the sum s of matched valences.
 
-A valence lexicon is a small fixed table (thousands of terms at most).  After
-checking its size it becomes one map literal, so scoring is a per-row
-expression: no join, no shuffle, and it works unchanged in a stream.  A
-lexicon above the bound is joined instead (broadcast when adaptive execution
-measures it small, shuffled otherwise).
+Tokens meet the lexicon in a join, so a lexicon may have any size.
 """
 
 from __future__ import annotations
@@ -16,64 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import SENTIMENT_STRIP, strip_punctuation, whitespace_tokens
+from ..functions.text import SENTIMENT_STRIP, whitespace_tokens
 
-MAX_LITERAL_TERMS = 100_000
 NORMALISER = 15.0
 
 
-def lexicon_map(lexicon: DataFrame, max_terms: int = MAX_LITERAL_TERMS) -> Column | None:
-    """The lexicon as a map literal, or None when it exceeds ``max_terms``."""
-    n = lexicon.count()
-    if n > max_terms:
-        return None
-    rows = lexicon.select("term", "valence").collect()
-    keys = [r["term"] for r in rows]
-    values = [float(r["valence"]) for r in rows]
-    if not keys:
-        return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(F.lit(keys), F.lit(values))
-
-
 def _compound(s: Column) -> Column:
     return s / F.sqrt(s * s + F.lit(NORMALISER))
 
 
-def score_columns(comments: Column, lex: Column) -> tuple[Column, Column]:
-    """(matched, sentiment) for a comments column given a lexicon map."""
-    vals = F.transform(whitespace_tokens(comments), lambda t: F.coalesce(
-        F.try_element_at(lex, t), F.try_element_at(lex, strip_punctuation(t))))
-    matched = F.size(F.filter(vals, lambda v: v.isNotNull()))
-    s = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
-    is_null = comments.isNull()
-    return (F.when(~is_null, matched).cast("int"),
-            F.when(~is_null, _compound(s)))
-
-
 def score_reviews(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(id, listing_id, matched, sentiment) for each review row given."""
-    lex = lexicon_map(lexicon)
-    if lex is not None:
-        matched, sentiment = score_columns(F.col("comments"), lex)
-        return reviews.select("id", "listing_id", matched.alias("matched"),
-                              sentiment.alias("sentiment"))
-    return _score_by_join(reviews, lexicon)
-
-
-def _score_by_join(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    toks = reviews.select("id", "listing_id", "comments",
-                          F.explode_outer(whitespace_tokens(F.col("comments"))).alias("tok"))
-    exact = lexicon.select(F.col("term").alias("tok"), F.col("valence").alias("v1"))
-    stripped = lexicon.select(F.col("term").alias("stok"), F.col("valence").alias("v2"))
-    joined = (toks.join(exact, "tok", "left")
-              .withColumn("stok", F.btrim("tok", F.lit(SENTIMENT_STRIP)))
-              .join(stripped, "stok", "left")
-              .withColumn("v", F.coalesce("v1", "v2")))
-    agg = joined.groupBy("id", "listing_id", F.col("comments").isNull().alias("is_null")).agg(
-        F.count("v").alias("matched"), F.coalesce(F.sum("v"), F.lit(0.0)).alias("s"))
-    return agg.select("id", "listing_id",
-                      F.when(~F.col("is_null"), F.col("matched")).cast("int").alias("matched"),
-                      F.when(~F.col("is_null"), _compound(F.col("s"))).alias("sentiment"))
+    tokens = reviews.select("id", "listing_id", F.col("comments").isNull().alias("silent"),
+                            F.explode_outer(whitespace_tokens(F.col("comments"))).alias("token"))
+    exact = lexicon.select(F.col("term").alias("token"), F.col("valence").alias("exact"))
+    stripped = lexicon.select(F.col("term").alias("bare"), F.col("valence").alias("stripped"))
+    valence = F.coalesce("exact", "stripped")
+    return (tokens.join(exact, "token", "left")
+            .withColumn("bare", F.btrim("token", F.lit(SENTIMENT_STRIP))).join(stripped, "bare", "left")
+            .groupBy("id", "listing_id", "silent")
+            .agg(F.count(valence).alias("matched"), F.coalesce(F.sum(valence), F.lit(0.0)).alias("s"))
+            .select("id", "listing_id", F.when(~F.col("silent"), F.col("matched")).cast("int").alias("matched"),
+                    F.when(~F.col("silent"), _compound(F.col("s"))).alias("sentiment")))
 
 
 def listing_sentiment(scored: DataFrame) -> DataFrame:

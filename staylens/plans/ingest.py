@@ -130,22 +130,30 @@ TYPED_LISTINGS_SCHEMA = T.StructType([
         ("reviews_per_month", T.DoubleType()), ("review_scores_rating", T.DoubleType())]])
 
 # Options that make text survive a CSV trip: quoted fields may hold newlines,
-# commas and doubled quotes; outer spaces are kept; null is written as an
-# unquoted empty field and empty text as "".
+# commas and doubled quotes; outer spaces are kept; null is written as \\N and
+# empty text as "".
 CSV_OPTIONS = {
     "header": "true", "multiLine": "true", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "", "emptyValue": '""', "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8",
+    "nullValue": "\\N", "emptyValue": '""', "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8",
 }
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    """Apply a change to every text column."""
+    return df.withColumns({c: change(F.col(c)) for c, t in df.dtypes if t == "string"})
+
+
 def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files; text that looks like the null mark gets one more backslash."""
+    df = _text_columns(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     opts = dict(CSV_OPTIONS, emptyValue="", mode="FAILFAST")
-    return spark.read.schema(schema).options(**opts).csv(path)
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    return _text_columns(df, lambda c: F.when(c.rlike(r"\A\\{2,}N\z"), F.substring(c, 2, 1 << 30)).otherwise(c))
 
 
 def csv_roundtrip_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,34 @@ FROM l
 """
 
 
+# ---------------------------------------------------------------- rare property types
+
+#: Property types that the boosted model's features count as 'Other'.
+RARE_PROPERTY_TYPES = [
+    "Camper/RV", "Entire chalet", "Cave", "Yurt", "Earthen home", "Barn", "Private room", "Room in hostel",
+    "Entire cabin", "Tiny home", "Room in serviced apartment", "Entire cottage", "Casa particular",
+    *[f"Private room in {x}" for x in ("barn", "bungalow", "casa particular", "villa", "farm stay", "earthen home",
+                                       "nature lodge", "cabin", "tiny home")],
+    *[f"Shared room in {x}" for x in ("boat", "houseboat", "condo", "home", "hotel", "rental unit")],
+]
+
+
+def replace_with_other(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property type per listing, with the listed rare types as 'Other'."""
+    kind = F.col("property_type")
+    return _listings(spark, data_dir).select(
+        "id", "property_type", F.when(kind.isin(RARE_PROPERTY_TYPES), "Other").otherwise(kind).alias("property_type_common"))
+
+
+REPLACE_WITH_OTHER_SQL = f"""
+WITH l AS ({LISTINGS_ONCE_SQL})
+SELECT id, property_type,
+  CASE WHEN property_type IN ({', '.join(f"'{x}'" for x in RARE_PROPERTY_TYPES)}) THEN 'Other'
+       ELSE property_type END AS property_type_common
+FROM l
+"""
+
+
 # ---------------------------------------------------------------- amenities
 
 def amenity_flags(spark: SparkSession, data_dir: str) -> DataFrame:

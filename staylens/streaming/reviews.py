@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import parse_date
-from ..operators.sentiment import lexicon_map, score_columns
+from ..operators.sentiment import score_reviews
 from ..plans.listing_values import date_sql
 from ..plans.lookups import REVIEWS_ONCE_SQL
 from ..plans.sentiment import REVIEW_SENTIMENT_SQL
@@ -79,21 +80,22 @@ def reviews_stream_ingest(spark: SparkSession, data_dir: str, max_files: int | N
 
 # ---------------------------------------------------------------- running per-listing state
 
-def _run_updates(agg: DataFrame, root: str) -> None:
+def _run_updates(rows: DataFrame, root: str, mode: str = "update",
+                 summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch writes the same rows again under a new attempt
         # folder; readers take one row per key from the highest batch, so a
         # repeat changes nothing and no earlier output is ever removed.
         attempt = uuid.uuid4().hex[:12]
-        batch.write.mode("errorifexists").parquet(f"{root}/updates/batch_id={batch_id}/attempt={attempt}")
+        summarise(batch).write.mode("errorifexists").parquet(f"{root}/updates/batch_id={batch_id}/attempt={attempt}")
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
+    query = (rows.writeStream.outputMode(mode).foreachBatch(write_batch)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def current_state(spark: SparkSession, root: str, key: str, value_cols: list[str],
+def current_state(spark: SparkSession, root: str, keys: list[str], value_cols: list[str],
                   schema: str) -> DataFrame:
     """Latest value of each key across the written batch updates."""
     try:
@@ -101,7 +103,7 @@ def current_state(spark: SparkSession, root: str, key: str, value_cols: list[str
     except AnalysisException:
         return spark.createDataFrame([], schema)
     latest = F.max_by(F.struct(*value_cols), F.struct("batch_id", "attempt"))
-    return updates.groupBy(key).agg(latest.alias("s")).select(key, *[f"s.{c}" for c in value_cols])
+    return updates.groupBy(*keys).agg(latest.alias("s")).select(*keys, *[f"s.{c}" for c in value_cols])
 
 
 def review_counts_stream(stream: DataFrame, root: str) -> None:
@@ -120,21 +122,22 @@ def listing_review_counts_stream(spark: SparkSession, data_dir: str,
     source = source_glob(data_dir)
     root = _job_root(spark, "listing_review_counts", source)
     review_counts_stream(review_stream(spark, source, max_files), root)
-    return current_state(spark, root, "listing_id", ["reviews", "first_date", "last_date"],
+    return current_state(spark, root, ["listing_id"], ["reviews", "first_date", "last_date"],
                          "listing_id bigint, reviews bigint, first_date date, last_date date")
 
 
 def sentiment_stream(stream: DataFrame, lexicon: DataFrame, root: str) -> None:
-    lex = lexicon_map(lexicon)
-    if lex is None:
-        raise ValueError("lexicon too large to score a stream without a join")
-    _, sentiment = score_columns(F.col("comments"), lex)
-    agg = (stream.dropDuplicates(["id"])
-           .where(F.col("comments").isNotNull())
-           .select("listing_id", sentiment.alias("sentiment"))
-           .groupBy("listing_id")
-           .agg(F.count(F.lit(1)).alias("reviews"), F.sum("sentiment").alias("sentiment_sum")))
-    _run_updates(agg, root)
+    """Write each batch's review count and sentiment sum per listing.
+
+    Sums of different batches add up, so the stream keeps no state but the
+    review ids that it has seen.
+    """
+    def summarise(batch: DataFrame) -> DataFrame:
+        return (score_reviews(batch, lexicon).groupBy("listing_id")
+                .agg(F.count(F.lit(1)).alias("reviews"), F.sum("sentiment").alias("sentiment_sum")))
+
+    new = stream.dropDuplicates(["id"]).where(F.col("comments").isNotNull())
+    _run_updates(new, root, "append", summarise)
 
 
 def listing_sentiment_stream(spark: SparkSession, data_dir: str,
@@ -143,10 +146,10 @@ def listing_sentiment_stream(spark: SparkSession, data_dir: str,
     source = source_glob(data_dir)
     root = _job_root(spark, "listing_sentiment", source)
     sentiment_stream(review_stream(spark, source, max_files), tables.lexicon(spark, data_dir), root)
-    state = current_state(spark, root, "listing_id", ["reviews", "sentiment_sum"],
-                          "listing_id bigint, reviews bigint, sentiment_sum double")
-    return state.select("listing_id", "reviews",
-                        (F.col("sentiment_sum") / F.col("reviews")).alias("mean_sentiment"))
+    parts = current_state(spark, root, ["batch_id", "listing_id"], ["reviews", "sentiment_sum"],
+                          "batch_id int, listing_id bigint, reviews bigint, sentiment_sum double")
+    return (parts.groupBy("listing_id").agg(F.sum("reviews").alias("reviews"), F.sum("sentiment_sum").alias("s"))
+            .select("listing_id", "reviews", (F.col("s") / F.col("reviews")).alias("mean_sentiment")))
 
 
 REVIEWS_STREAM_INGEST_SQL = f"""

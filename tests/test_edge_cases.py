@@ -11,6 +11,8 @@ from staylens.functions.parse import parse_money, tenure_years
 from staylens.operators import outliers
 from staylens.operators import profile as prof
 from staylens.operators.fill import fill_group_mean
+from staylens.operators.sentiment import score_reviews
+from staylens.plans.ingest import read_csv, write_csv
 
 
 def _one_col(spark, values, dtype="double"):
@@ -24,9 +26,9 @@ def test_price_range_edges(spark):
 
 
 def test_money_parsing(spark):
-    df = _one_col(spark, ["$1,250.00", "$0.00", None, "abc"], "string")
+    df = _one_col(spark, ["$1,250.00", "$0.00", None, "abc", "NaN", "inf", "$12d", "$ 7", "-3.5"], "string")
     got = [r[0] for r in df.orderBy("id").select(parse_money("v")).collect()]
-    assert got == [1250.0, 0.0, None, None]
+    assert got == [1250.0, 0.0, None, None, None, None, None, None, -3.5]
 
 
 def test_tenure_uses_floor(spark):
@@ -75,3 +77,21 @@ def test_histogram_of_equal_values(spark):
     rows = prof.histogram(df, "v", 4).orderBy("bin").collect()
     assert [r["n"] for r in rows] == [3, 0, 0, 0]
     assert all(r["lower"] == 5.0 and r["upper"] == 5.0 for r in rows)
+
+
+def test_csv_keeps_empty_text_null_and_the_null_mark_apart(spark, tmp_path):
+    texts = ["", None, r"\N", r"\\N", " a\nb ", 'say "hi", you', '""', "\\"]
+    df = _one_col(spark, texts, "string").withColumn("d", F.lit(None).cast("double"))
+    path = str(tmp_path / "csv")
+    write_csv(df, path)
+    back = read_csv(spark, path, df.schema).orderBy("id").collect()
+    assert [r["v"] for r in back] == texts
+    assert all(r["d"] is None for r in back)
+
+
+def test_sentiment_with_thousands_of_terms(spark):
+    lexicon = spark.range(5000).selectExpr("concat('word', id) AS term", "double(id % 5) AS valence")
+    reviews = spark.createDataFrame([(1, 7, "Word4, word9 nothing"), (2, 7, None), (3, 7, "")], "id long, listing_id long, comments string")
+    got = {r["id"]: (r["matched"], r["sentiment"]) for r in score_reviews(reviews, lexicon).collect()}
+    assert got[1][0] == 2 and got[1][1] == pytest.approx(8 / (8 * 8 + 15) ** 0.5)
+    assert got[2] == (None, None) and got[3] == (0, 0.0)
