@@ -28,9 +28,8 @@ from .words import word_runs
 #: all); counts of rarer ones are joined.
 CARRIED = 1 << 18
 
-#: Each round trains on one in this many of the training texts, another part each.
-PARTS = 32
-ROUNDS = 2
+#: Training rounds; each uses another part of the training texts, and all are used.
+ROUNDS = 4
 
 #: Fingerprint of the mark that ends each text.
 _END = np.uint64(1)
@@ -102,7 +101,7 @@ def _fit(texts: DataFrame, lookup, counts: np.ndarray) -> recurrent.Parameters:
             parameters, seen = start.value, 0
             for batch in batches:
                 ids = lookup.value.read(batch["text"])[0]
-                if len(ids) >= 1024:
+                if len(ids):
                     parameters = recurrent.train(parameters, ids)
                     seen += len(ids)
             if seen:
@@ -156,7 +155,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     open_weight = total - inner[:recurrent.OTHER].sum() + open_words + 1
     inner[recurrent.OTHER] = open_weight - 1
     shared = spark.sparkContext.broadcast(lookup)
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS))
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(ROUNDS))
     network = spark.sparkContext.broadcast(_fit(training.select("text", part.alias("part")), shared, inner + 1))
     open_share = math.log10(open_weight)
 

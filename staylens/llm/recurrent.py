@@ -159,7 +159,7 @@ def log_likelihood(p: Parameters, ids: np.ndarray, begin: np.ndarray, window: in
     return np.add.reduceat(found, begin[:-1])
 
 
-def train(p: Parameters, ids: np.ndarray, window: int = 16, together: int = 128, rate: float = 0.01) -> Parameters:
+def train(p: Parameters, ids: np.ndarray, window: int = 32, together: int = 256, rate: float = 0.01) -> Parameters:
     """One pass of truncated backpropagation over texts joined end to end.
 
     The stream is cut into ``together`` strands that run side by side.  The state
