@@ -40,6 +40,16 @@ FREQUENT = 32
 #: The census looks at fingerprints below this value, a quarter of all.
 CENSUS_END = np.uint64(1 << 62)
 
+#: Census entries keep this many bytes of a shingle and of its holder.
+_KEPT = 6
+
+#: Bits of the map that tells tasks which documents may go on (2 MB), and bits in
+#: one row of it.
+MAP_BITS, ROW_BITS = 1 << 24, 1 << 15
+
+#: The kept bytes of a set's digest name it in the census.
+HOLDER = (1 << 8 * _KEPT) - 1
+
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -85,9 +95,9 @@ def _profile(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 def _blobs(keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """One row per distinct key (sorted), with its values as packed bytes."""
     edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]) if len(keys) else np.zeros(1, np.int64)
-    offsets = pa.py_buffer((edges * 8).astype(np.int32))
-    packed = [pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(v))])
-              for v in values]
+    offsets = pa.py_buffer((edges * _KEPT).astype(np.int32))
+    packed = [pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, pa.py_buffer(
+        np.ascontiguousarray(v.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEPT]))]) for v in values]
     return pa.RecordBatch.from_arrays([pa.array(keys[edges[:-1]].astype(np.int64)), *packed], ["bucket", "x", "y"])
 
 
@@ -102,7 +112,7 @@ def _census_entries(batches: Iterator[pa.RecordBatch], size: int, buckets: int)
         held: dict[int, np.ndarray] = {}
         for _, shingles in shingle_sets(batch["text"], size):
             if len(shingles):
-                held.setdefault(_digest(shingles)[0], shingles[:np.searchsorted(shingles, CENSUS_END)])
+                held.setdefault(_digest(shingles)[0] & HOLDER, shingles[:np.searchsorted(shingles, CENSUS_END)])
         if not held:
             continue
         tokens = np.concatenate(list(held.values()))
@@ -124,16 +134,17 @@ def _census_entries(batches: Iterator[pa.RecordBatch], size: int, buckets: int)
         yield _blobs(bucket[order], tokens[order], owners[order])
 
 
-def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _unpack(column: pa.ChunkedArray) -> np.ndarray:
+    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _KEPT)
+    return np.pad(packed, ((0, 0), (0, 8 - _KEPT))).reshape(-1).view("<u8").astype(np.int64)
 
 
 def _settle(key: tuple, table: pa.Table) -> pa.Table:
     """How many of its shingles in this bucket each set shares with others."""
     if key[0].as_py() < 0:
-        owners, times = _unpack(table["x"], np.int64), _unpack(table["y"], np.int64)
+        owners, times = _unpack(table["x"]), _unpack(table["y"])
     else:
-        tokens, owners = _unpack(table["x"], np.uint64), _unpack(table["y"], np.int64)
+        tokens, owners = _unpack(table["x"]), _unpack(table["y"])
         order = np.lexsort((owners, tokens))
         tokens, owners = tokens[order], owners[order]
         new = np.r_[True, (tokens[1:] != tokens[:-1]) | (owners[1:] != owners[:-1])]
@@ -144,7 +155,7 @@ def _settle(key: tuple, table: pa.Table) -> pa.Table:
         owners = owners[owners != 0]
         times = np.ones(len(owners), np.int64)
     found, where = np.unique(owners, return_inverse=True)
-    return pa.table({"digest": found, "shared": np.bincount(where, times, len(found)).astype(np.int64)})
+    return pa.table({"holder": found, "shared": np.bincount(where, times, len(found)).astype(np.int64)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -197,6 +208,20 @@ def _possible(a: str, b: str, percent: int) -> str:
     return f"100 * {most} >= {percent} * ({a}n + {b}n - {most})"
 
 
+def _mapped(docs: DataFrame, likely: DataFrame) -> DataFrame:
+    """The documents whose ``row`` may be among the likely ones.
+
+    A bit map of fixed size drops most others before their texts are shuffled.
+    With very many likely rows it drops fewer; the join that follows is exact.
+    """
+    place = F.pmod("row", F.lit(MAP_BITS))
+    bits = (likely.groupBy(F.floor(place / ROW_BITS).alias("part")).agg(F.bitmap_construct_agg(F.pmod("row", F.lit(ROW_BITS))).alias("bits")))
+    bit = F.pmod("row", F.lit(ROW_BITS)).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.join(F.broadcast(bits), F.floor(place / ROW_BITS) == F.col("part"))
+            .where(F.getbit(byte, bit % 8) == 1).drop("part", "bits"))
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect every group of similar sets (not all links in it)."""
     indexed = cut_lineage(_keys(sets, percent))
@@ -251,12 +276,13 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
                .select("digest", "digest2", "n_shingles", "in_census", "first.row", F.col("first.doc_id").alias("node")))
     shared = (docs.select("text").mapInArrow(lambda rows: _census_entries(rows, size, buckets),
                                              "bucket long, x binary, y binary")
-              .groupBy("bucket").applyInArrow(_settle, "digest long, shared long")
-              .groupBy("digest").agg(F.sum("shared").alias("shared")))
-    likely = (classes.join(shared, "digest", "left")
+              .groupBy("bucket").applyInArrow(_settle, "holder long, shared long")
+              .groupBy("holder").agg(F.sum("shared").alias("shared")))
+    likely = (classes.join(shared, F.col("digest").bitwiseAND(F.lit(HOLDER)) == F.col("holder"), "left")
               .where(f"coalesce(shared, 0) >= in_census - n_shingles * {100 - percent} div 100")
               .select("node", "row"))
-    sets = (docs.join(likely, (docs.doc_id == likely.node) & (docs.row == likely.row))
+    likely = cut_lineage(likely)
+    sets = (_mapped(docs, likely).join(likely, (docs.doc_id == likely.node) & (docs.row == likely.row))
             .dropDuplicates(["node"]).select("node", "text")
             .mapInArrow(lambda rows: _sets(rows, size), "node long, shingles array<long>"))
     parts = components(_links(cut_lineage(sets), percent))
