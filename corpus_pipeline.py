@@ -14,27 +14,28 @@ from staylens.llm.jobs import SURROGATE_KEY
 from staylens.llm.language_id import UNDETERMINED, identify_languages
 from staylens.llm.mixing import mix
 from staylens.llm.ngram_join import ngram_groups
+from staylens.llm.row_filter import without
 from staylens.llm.surrogates import replace_personal_data
 from staylens.llm.topics import with_topics
-from staylens.session import run_path
+from staylens.session import cut_lineage, run_path
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: null, empty or without letters."""
-    rejected = identify_languages(docs, F.lit(True)).where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    rejected = identify_languages(docs, F.lit(True)).where(F.col("lang_pred") == UNDETERMINED).select("doc_id")
+    return without(docs, "doc_id", cut_lineage(rejected.distinct()))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep the smallest id."""
-    copies = ngram_groups(docs, size=5, percent=80).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    copies = ngram_groups(docs, size=5, percent=80).where("doc_id <> component_id").select("doc_id")
+    return without(docs, "doc_id", cut_lineage(copies.distinct()))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
-    leaks = find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    leaks = find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id")
+    return without(docs, "doc_id", cut_lineage(leaks.distinct()))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .components import components
+from .row_filter import maybe_listed
 from .words import mix, word_runs
 
 #: An n-gram in more documents than this is indexed only in combination.
@@ -43,10 +44,6 @@ CENSUS_END = np.uint64(1 << 62)
 #: Census entries keep this many bytes of a shingle and of its holder.
 _KEPT = 6
 
-#: Bits of the map that tells tasks which documents may go on (2 MB), and bits in
-#: one row of it.
-MAP_BITS, ROW_BITS = 1 << 24, 1 << 15
-
 #: The kept bytes of a set's digest name it in the census.
 HOLDER = (1 << 8 * _KEPT) - 1
 
@@ -208,20 +205,6 @@ def _possible(a: str, b: str, percent: int) -> str:
     return f"100 * {most} >= {percent} * ({a}n + {b}n - {most})"
 
 
-def _mapped(docs: DataFrame, likely: DataFrame) -> DataFrame:
-    """The documents whose ``row`` may be among the likely ones.
-
-    A bit map of fixed size drops most others before their texts are shuffled.
-    With very many likely rows it drops fewer; the join that follows is exact.
-    """
-    place = F.pmod("row", F.lit(MAP_BITS))
-    bits = (likely.groupBy(F.floor(place / ROW_BITS).alias("part")).agg(F.bitmap_construct_agg(F.pmod("row", F.lit(ROW_BITS))).alias("bits")))
-    bit = F.pmod("row", F.lit(ROW_BITS)).cast("int")
-    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (docs.join(F.broadcast(bits), F.floor(place / ROW_BITS) == F.col("part"))
-            .where(F.getbit(byte, bit % 8) == 1).drop("part", "bits"))
-
-
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect every group of similar sets (not all links in it)."""
     indexed = cut_lineage(_keys(sets, percent))
@@ -282,7 +265,7 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
               .where(f"coalesce(shared, 0) >= in_census - n_shingles * {100 - percent} div 100")
               .select("node", "row"))
     likely = cut_lineage(likely)
-    sets = (_mapped(docs, likely).join(likely, (docs.doc_id == likely.node) & (docs.row == likely.row))
+    sets = (maybe_listed(docs, F.col("row"), likely.select("row")).join(likely, (docs.doc_id == likely.node) & (docs.row == likely.row))
             .dropDuplicates(["node"]).select("node", "text")
             .mapInArrow(lambda rows: _sets(rows, size), "node long, shingles array<long>"))
     parts = components(_links(cut_lineage(sets), percent))

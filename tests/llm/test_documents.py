@@ -19,6 +19,7 @@ from staylens.llm.language_id import identify_languages
 from staylens.llm.language_model import score_texts
 from staylens.llm.mixing import mix
 from staylens.llm.ngram_join import ngram_groups
+from staylens.llm.row_filter import without
 from staylens.llm.surrogates import ALPHABETS, Replacer, replace_personal_data, scramble
 from staylens.llm.topics import with_topics
 
@@ -59,6 +60,13 @@ def test_components(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_rows_without_the_unwanted(spark):
+    rows = spark.range(3000).selectExpr("if(id = 7, null, id) AS id", "'text' AS text")
+    kept = without(rows, "id", spark.range(0, 3000, 3))
+    assert sorted(r["id"] or -1 for r in kept.collect()) == sorted([-1, *(i for i in range(3000) if i % 3 and i != 7)])
+    assert without(rows, "id", spark.range(0)).count() == 3000
+
+
 @pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
 def test_ngram_groups_match_brute_force(spark, prose, size, percent):
     rng = random.Random(percent)
