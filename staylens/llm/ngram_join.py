@@ -11,7 +11,9 @@ prefixes of token sets under one global order, rarest n-gram first:
   lists.  They are indexed only in combination, each with its successor in the
   document's order, and the prefix grows until one combination must survive
   every difference that the threshold allows.
-* Candidate pairs are then compared on their full sets.
+* Candidate pairs whose bit sketches differ too much are dropped: sets cannot
+  differ in fewer n-grams than their sketches differ in bits.
+* The other candidate pairs are compared on their full sets.
 
 Before that, a census over a fixed quarter of all possible n-grams drops the
 documents that hold too many n-grams nobody else has; most of a corpus leaves
@@ -47,6 +49,9 @@ _KEPT = 6
 #: The kept bytes of a set's digest name it in the census.
 HOLDER = (1 << 8 * _KEPT) - 1
 
+#: Each set is sketched by this many 64-bit words.
+SKETCH_WORDS = 16
+
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -155,12 +160,21 @@ def _settle(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"holder": found, "shared": np.bincount(where, times, len(found)).astype(np.int64)})
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For every value of the lowest ten bits, whether an odd number of shingles has it."""
+    bits = 64 * SKETCH_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s.view(np.int64) for _, s in shingle_sets(batch["text"], size)]
+        found = [s for _, s in shingle_sets(batch["text"], size)]
+        sets = [s.view(np.int64) for s in found]
         offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
         shingles = pa.ListArray.from_arrays(offsets, np.concatenate([*sets, np.zeros(0, np.int64)]))
-        yield pa.RecordBatch.from_arrays([batch["node"], shingles], ["node", "shingles"])
+        sketches = pa.array([_sketch(s) for s in found], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch["node"], shingles, sketches], ["node", "shingles", "sketch"])
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
@@ -205,6 +219,13 @@ def _possible(a: str, b: str, percent: int) -> str:
     return f"100 * {most} >= {percent} * ({a}n + {b}n - {most})"
 
 
+def _alike(a: str, b: str, percent: int) -> str:
+    """SQL test of two rows, given as column prefixes: do the sketches differ in no
+    more bits than similar enough sets may differ in shingles?"""
+    differing = " + ".join(f"bit_count({a}sketch[{i}] ^ {b}sketch[{i}])" for i in range(SKETCH_WORDS))
+    return f"{100 + percent} * ({differing}) <= {100 - percent} * ({a}n + {b}n)"
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect every group of similar sets (not all links in it)."""
     indexed = cut_lineage(_keys(sets, percent))
@@ -224,11 +245,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     # Keys that only one part of the index holds can lead to no new link.  A pair
     # meets at its smallest remaining common key alone.
     left = (grouped.withColumn("key", F.explode("keys")).drop("keys").join(mixed, "key")
-            .groupBy("node", "n", "alone", "part").agg(F.sort_array(F.collect_list("key")).alias("keys")))
+            .groupBy("node", "n", "alone", "part").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+            .join(sets.select("node", "sketch"), "node"))
     left = cut_lineage(left.selectExpr("*", "posexplode(keys) AS (i, key)")
                        .withColumn("smaller", F.expr("slice(keys, 1, i)")).drop("keys", "i"))
     pairs = left.alias("x").join(left.alias("y"), F.expr(
-        f"x.key = y.key AND x.part < y.part AND {_possible('x.', 'y.', percent)} AND NOT arrays_overlap(x.smaller, y.smaller)")
+        f"x.key = y.key AND x.part < y.part AND {_possible('x.', 'y.', percent)} AND {_alike('x.', 'y.', percent)} AND NOT arrays_overlap(x.smaller, y.smaller)")
     ).selectExpr("x.node AS a", "y.node AS b")
     return first.unionByName(_verify(pairs, sets, percent))
 
@@ -267,7 +289,7 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     likely = cut_lineage(likely)
     sets = (maybe_listed(docs, F.col("row"), likely.select("row")).join(likely, (docs.doc_id == likely.node) & (docs.row == likely.row))
             .dropDuplicates(["node"]).select("node", "text")
-            .mapInArrow(lambda rows: _sets(rows, size), "node long, shingles array<long>"))
+            .mapInArrow(lambda rows: _sets(rows, size), "node long, shingles array<long>, sketch array<long>"))
     parts = components(_links(cut_lineage(sets), percent))
     group = (classes.join(parts, "node", "left")
              .select("digest", "digest2", F.coalesce("component", "node").alias("component")))
