@@ -12,6 +12,7 @@ import pytest
 
 from conftest import rows_of, run_sql
 from staylens.operators import sentiment as st
+from staylens.operators import similarity as sim
 from staylens.plans import listing_values as lv
 from staylens.plans import lookups as lk
 from staylens.plans import profiling as pf
@@ -39,6 +40,16 @@ def test_approximate_pairs_keep_recall_and_exact_scores(spark, data_dir):
     assert len(wanted & found) >= 0.9 * len(wanted)
 
 
+def test_projection_trees_keep_near_pairs_and_split_equal_texts(spark, data_dir):
+    weights = rc.tfidf_of_listings(tables.listings(spark, data_dir))
+    exact = {(r["id"], r["other_id"]) for r in sim.near_top_k(weights, part_size=10**6).collect()}
+    split = {(r["id"], r["other_id"]) for r in sim.near_top_k(weights, part_size=100).collect()}
+    assert len(exact & split) >= 0.9 * len(exact)
+    copies = spark.range(400).selectExpr("id", "'same' AS term", "1D AS weight")
+    found = sim.near_top_k(copies, k=3, trees=2, part_size=50).groupBy("id").count().collect()
+    assert len(found) == 400 and all(r["count"] == 3 for r in found)
+
+
 def test_exact_pairs_are_symmetric_and_bounded(spark, data_dir):
     rows = rows_of(rc.all_pairs_similar_listings(spark, data_dir))
     scores = {(r["id"], r["other_id"]): r["score"] for r in rows}
@@ -48,19 +59,13 @@ def test_exact_pairs_are_symmetric_and_bounded(spark, data_dir):
             assert scores[(b, a)] == pytest.approx(s, abs=1e-12)
 
 
-def test_sentiment_join_path_matches_map_path(spark, data_dir):
+def test_sentiment_takes_a_lexicon_of_any_size(spark, data_dir):
     reviews = tables.reviews(spark, data_dir)
     lexicon = tables.lexicon(spark, data_dir)
-    by_map = {r["id"]: r for r in rows_of(st.score_reviews(reviews, lexicon))}
-    by_join = {r["id"]: r for r in rows_of(st._score_by_join(reviews, lexicon))}
-    assert by_map.keys() == by_join.keys()
-    for k, r in by_map.items():
-        assert r["matched"] == by_join[k]["matched"]
-        if r["sentiment"] is None:
-            assert by_join[k]["sentiment"] is None
-        else:
-            assert r["sentiment"] == pytest.approx(by_join[k]["sentiment"], abs=1e-12)
-            assert -1 < r["sentiment"] < 1
+    unused = spark.range(5000).selectExpr("concat('unused', id) AS term", "1D AS valence")
+    small = rows_of(st.score_reviews(reviews, lexicon))
+    large = {r["id"]: r for r in rows_of(st.score_reviews(reviews, lexicon.unionByName(unused)))}
+    assert len(small) == len(large) and all(large[r["id"]] == pytest.approx(r) for r in small)
 
 
 def test_sentiment_edge_rows(spark):
