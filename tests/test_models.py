@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from staylens.operators import knn
 from staylens.plans import features as fe
 from staylens.plans import pricing as pr
 
@@ -165,3 +166,42 @@ def test_location_clusters_are_a_fixed_point(spark, data_dir):
     assert np.all(own <= best + 1e-12)
     order = first.sort_values(["center_lat", "center_lon"]).index.to_list()
     assert order == sorted(order)
+
+
+@pytest.fixture(scope="module")
+def uneven_points(spark):
+    """Made-up points on few levels, with ties, copies and one extreme value."""
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.integers(0, 6, 6000), rng.normal(size=6000).round(2), rng.exponential(size=6000).round(2)])
+    x[17, 2] = 1e6
+    rows = [(i, *map(float, p), float(i % 97)) for i, p in enumerate(x)]
+    return x, spark.createDataFrame(rows, "id long, a double, b double, c double, y double")
+
+
+def test_nearest_neighbours_equal_brute_force(uneven_points):
+    x, df = uneven_points
+    got = {r["id"]: r["prediction"] for r in knn.knn_regress(
+        df.where("id % 5 <> 0"), df.where("id % 5 = 0"), ["a", "b", "c"], "y").collect()}
+    train = np.flatnonzero(np.arange(len(x)) % 5)
+    assert len(got) == len(x) - len(train)
+    for i, prediction in got.items():
+        gap = x[train] - x[i]
+        d2 = gap[:, 0] ** 2 + gap[:, 1] ** 2 + gap[:, 2] ** 2
+        nearest = train[np.lexsort((train, d2))[:5]]
+        assert prediction == pytest.approx((nearest % 97).mean())
+
+
+def test_extreme_values_do_not_widen_the_neighbour_search(uneven_points):
+    _, df = uneven_points
+    points = df.select("id", F.array("a", "b", "c").alias("at"))
+    boxed, visits = knn.boxes_to_search(points, points.select("at").distinct(), 3, 5)
+    sizes = boxed.groupBy("box").agg(F.count("*").alias("held"))
+    compared = visits.join(sizes, "box").agg(F.sum("held")).first()[0]
+    assert compared < 0.15 * points.count() * points.select("at").distinct().count()
+
+
+def test_neighbours_of_incomplete_and_few_rows(spark):
+    rows = spark.createDataFrame([(1, 0.0, 2.0), (2, None, 4.0), (3, 1.0, 6.0)], "id long, a double, y double")
+    assert {r["id"]: r["prediction"] for r in knn.knn_regress(rows, rows, ["a"], "y").collect()} == {1: 4.0, 2: None, 3: 4.0}
+    none = knn.knn_regress(rows.limit(0), rows, ["a"], "y").collect()
+    assert [r["prediction"] for r in none] == [None] * 3

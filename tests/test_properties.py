@@ -13,6 +13,7 @@ import pytest
 from conftest import rows_of, run_sql
 from staylens.operators import sentiment as st
 from staylens.operators import similarity as sim
+from staylens.operators import word_vectors as wv
 from staylens.plans import listing_values as lv
 from staylens.plans import lookups as lk
 from staylens.plans import profiling as pf
@@ -132,6 +133,23 @@ def test_text_vectors_are_token_means(spark, data_dir):
         assert np.allclose(vecs[i], want, rtol=1e-6, atol=1e-6)
 
 
+def test_word_vectors_do_not_depend_on_the_partitioning(spark, data_dir):
+    tokens = rc.tokenised(tables.listings(spark, data_dir))
+    first, second = ({r["word"]: r["vector"] for r in rows_of(wv.word_vectors(tokens.repartition(n)))} for n in (3, 7))
+    assert first == second
+    assert all(len(v) == 100 and abs(np.linalg.norm(v) - 1) < 1e-6 for v in first.values())
+
+
+def test_words_in_like_company_have_like_vectors(spark):
+    """Made-up sentences in which boat and barge are used alike, and desk is not."""
+    texts = [f"the {w} floats on calm water near {p}" for w in ("boat", "barge") for p in ("town", "shore", "bridge")]
+    texts += [f"write at this desk with good light and {p}" for p in ("paper", "pens", "coffee")] + ["alone"]
+    tokens = spark.createDataFrame([(i, t.split()) for i, t in enumerate(texts)], "id long, tokens array<string>")
+    found = {r["word"]: np.array(r["vector"]) for r in wv.word_vectors(tokens).collect()}
+    assert found["boat"] @ found["barge"] > found["boat"] @ found["desk"] + 0.3
+    assert np.linalg.norm(found["alone"]) > 0.99
+
+
 def test_word_vector_recommendations(spark, data_dir):
     out = rows_of(rc.similar_listings_word_vectors(spark, data_dir))
     stored = {r["id"]: r for r in rows_of(read_published(spark, "recommend", "band_vectors"))}
