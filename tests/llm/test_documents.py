@@ -199,3 +199,13 @@ def test_mixture_meets_its_targets(spark, prose):
         got = (real["n_tokens"] * real["probability"]).groupby(real[by]).sum()
         assert (got / got.sum()).to_numpy() == pytest.approx((target / target.sum()).to_numpy(), abs=0.01)
     assert mix(docs.limit(0), ["source"]).count() == 0
+
+
+def test_a_tiny_source_does_not_thin_out_the_mixture(spark):
+    rows = [(i, 1000, "abcd"[i % 4], "en" if i % 3 else "fr") for i in range(400)] + [(400, 20, "tiny", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, n_tokens long, source string, lang string")
+    for budget, want in ((None, 200_010), (300_000, 300_000), (10**9, 400_020)):
+        mixed = mix(docs, ["source", "lang"], budget=budget).toPandas()
+        assert (mixed["n_tokens"] * mixed["probability"]).sum() == pytest.approx(want, rel=0.01)
+        assert mixed.set_index("doc_id")["probability"][400] > 0.95
+        assert mixed["probability"].max() <= 1
