@@ -209,3 +209,20 @@ def test_a_tiny_source_does_not_thin_out_the_mixture(spark):
         assert (mixed["n_tokens"] * mixed["probability"]).sum() == pytest.approx(want, rel=0.01)
         assert mixed.set_index("doc_id")["probability"][400] > 0.95
         assert mixed["probability"].max() <= 1
+
+
+def test_topics_of_a_rare_language(spark):
+    # Made-up texts on two subjects; the rare language's grammar looks like the first subject.
+    subjects = [[f"s{k}w{i}" for i in range(12)] for k in range(2)]
+    rng = random.Random(5)
+
+    def write(lang, subject):
+        grammar = subjects[0] if lang == "xx" else [f"{lang}{i}" for i in range(6)]
+        return " ".join([*rng.choices(subjects[subject], k=30), *rng.choices(grammar, k=40)])
+
+    rows = [(i, write("en", i % 2), "en", i % 2) for i in range(12_000)] + [(20_000 + i, write("xx", i % 2), "xx", i % 2) for i in range(2)]
+    docs = spark.createDataFrame([(i, text, lang, "s") for i, text, lang, _ in rows], "doc_id long, text string, lang string, source string")
+    topics = {r["doc_id"]: r["topic"] for r in with_topics(docs).collect()}
+    about = [{topics[i] for i, _, lang, k in rows if lang == "en" and k == subject} for subject in range(2)]
+    assert not about[0] & about[1]
+    assert all(topics[i] in about[k] for i, _, lang, k in rows if lang == "xx")
