@@ -35,7 +35,18 @@ _HEX = {letter: alphabet for alphabet in ("0123456789", "abcdef", "ABCDEF", "ghi
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?:token|secret|password|passwd|api[_-]?key)\W{1,12}[\w+/-]{12,}|\b(?=[a-f]*\d)[\da-f]{32,}\b",
-    "phone": r"\+\d{1,3}\W{1,6}\d{2,4}\W{1,6}\d{3,4}\W{1,6}\d{3,4}\b|\(\d{3}\)\W{1,5}\d{3}\W{1,5}\d{4}\b",
+    "phone": "|".join([
+        r"\+\d{1,3}\W{1,6}\d{2,4}\W{1,6}\d{3,4}\W{1,6}\d{3,4}\b|\(\d{3}\)\W{1,5}\d{3}\W{1,5}\d{4}\b",
+        # International, in groups of any length.
+        r"(?<!\w)\+\d(?:[ \u00a0.()/-]{0,3}\d){6,14}(?!\d)",
+        # Three, three and four digits.
+        r"(?<![\w.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
+        # With a leading zero; but no date, network address or card number.
+        r"(?<![\w.,/-])(?!\d\d?[./-]\d\d?[./-]\d{4}\b|(?:\d{1,3}\.){3}\d{1,3}\b(?!\.\d)|\d(?:[ -]?\d){12,18}\b)"
+        r"\(?0\d(?:[ \u00a0.()/-]{0,3}\d){7,10}(?!\d)",
+        # Any other number that is called one.
+        r"\b(?:tel|phone|telephone|telefon|tel[eé]fono|t[eé]l[eé]phone|mobile|m[oó]vil|handy|cell|fax|call)\b\W{1,4}\d(?:[ \u00a0.()/-]{0,3}\d){5,13}(?!\d)",
+    ]),
     "address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
     "card": r"\b\d(?:[ -]?\d){12,18}\b",
     "number": r"\b\d{3}-\d{2}-\d{4}\b|\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}\b",
@@ -44,9 +55,10 @@ PATTERNS = {
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()), re.IGNORECASE)
 _LEAD = {
     "secret": re.compile(r"(?:token|secret|password|passwd|api[_-]?key)\W{1,12}", re.IGNORECASE),
-    "phone": re.compile(r"\+\d{1,3}"),
+    "phone": re.compile(r"\D*\+\d{1,3}"),
     "person": re.compile(r"\w+\.? "),
 }
+_NAME = re.compile(r"[^ -]+")
 #: No entity is found in a text without one of these.
 _TRIGGER = re.compile(r"[0-9@]|\b(?:M(?:r|rs|s|iss|onsieur|adame)|Dr|Herr|Frau|S(?:eñor|eñora|r|ra))\b|secret|token|passw|key", re.IGNORECASE)
 
@@ -121,6 +133,12 @@ def _checksum(digits: str) -> int:
     return -total % 10
 
 
+def _with_digits(entity: str, digits: str) -> str:
+    """The entity with other digits between the same marks."""
+    left = iter(digits)
+    return "".join(next(left) if x.isdigit() else x for x in entity)
+
+
 def surrogate(kind: str, entity: str, key: bytes) -> str:
     """A replacement of the same kind for one entity, lead-in words left out."""
     if kind == "email":
@@ -134,13 +152,15 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
         made = scramble(body[:-1], key)
         # A valid number stays valid, an invalid one stays equally wrong.
         made += str((_checksum(made) + int(body[-1]) - _checksum(body[:-1])) % 10)
-        digits = iter(made)
-        return "".join(next(digits) if x.isdigit() else x for x in entity)
+        return _with_digits(entity, made)
+    if kind == "phone":
+        # Grouped in another way, it is still the same number.
+        return _with_digits(entity, scramble("".join(x for x in entity if x.isdigit()), key))
     if kind == "address":
         parts = [int(x) for x in entity.split(".")]
         return ".".join(map(str, derange("", [256] * 4, parts, key))) if max(parts) < 256 else scramble(entity, key)
     if kind == "person":
-        return " ".join(scramble(name, key, keep_end=min(1, len(name) - 2) if len(name) > 2 else 0) for name in entity.split(" "))
+        return _NAME.sub(lambda name: scramble(name[0], key, keep_end=1 if len(name[0]) > 2 else 0), entity)
     return scramble(entity, key)
 
 
@@ -156,15 +176,31 @@ class Replacer:
         if not text or not _TRIGGER.search(text):
             return text, []
         kinds: list[str] = []
-
-        def one(match: re.Match) -> str:
+        names: set[str] = set()
+        # Texts between entities alternate with the entities' surrogates.
+        pieces, end = [], 0
+        for match in _ANY.finditer(text):
             kind, entity = match.lastgroup, match[0]
             kinds.append(kind)
             lead = _LEAD[kind].match(entity) if kind in _LEAD else None
             start = lead.end() if lead else 0
-            return entity[:start] + self._surrogate(kind, entity[start:])
-
-        return _ANY.sub(one, text), kinds
+            if kind == "person":
+                names.update(name for name in _NAME.findall(entity[start:]) if len(name) > 1)
+            pieces += [text[end:match.start()], entity[:start] + self._surrogate(kind, entity[start:])]
+            end = match.end()
+        pieces.append(text[end:])
+        if names:
+            # Mentions without a title, also in capitals.
+            originals = {form: name for name in sorted(names) for form in (name.upper(), name)}
+            mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(originals, key=len, reverse=True)))})\b")
+
+            def again(match: re.Match) -> str:
+                kinds.append("person")
+                made = self._surrogate("person", originals[match[0]])
+                return made if match[0] in names else made.upper()
+
+            pieces[::2] = [mention.sub(again, piece) for piece in pieces[::2]]
+        return "".join(pieces), kinds
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

@@ -173,6 +173,32 @@ def test_surrogates(spark):
     assert rows[0]["replaced"]["email"] == 1 and rows[0]["digest"] == "x"
 
 
+def test_later_mentions_get_the_same_surrogate():
+    # A person made up for this test.
+    made, kinds = Replacer("k").replace("Petrova came. Mrs Anna Petrova-Lind sat; Petrova said ANNA and Lind's Petrovan.")
+    found = re.fullmatch(r"(\w+) came. Mrs (\w+) (\w+)-(\w+) sat; (\w+) said (\w+) and (\w+)'s Petrovan.", made).groups()
+    assert found[0] == found[2] == found[4] != "Petrova" and found[5] == found[1].upper() != "ANNA" and found[6] == found[3] != "Lind"
+    assert kinds == ["person"] * 5
+
+
+@pytest.mark.parametrize("number", [
+    # Numbers made up for this test.
+    "+33 6 12 34 56 78", "+33612345678", "+49 (0)30 1234567", "555-123-4567", "555.123.4567", "1-555-123-4567", "(555) 123-4567",
+    "06 12 34 56 78", "01.23.45.67.89", "030/12345678", "(030) 1234567", "020 7946 0958", "tel. 612 345 678", "Phone: 555-1234",
+])
+def test_phone_numbers(number):
+    made, kinds = Replacer("k").replace(f"so {number}, or")
+    assert kinds == ["phone"] and made != f"so {number}, or"
+    assert re.sub(r"\d", "0", made) == re.sub(r"\d", "0", f"so {number}, or")
+
+
+def test_other_numbers_are_no_phone_numbers():
+    replacer = Replacer("k")
+    assert replacer.replace("on 01.02.2003 14:30 and 2003-02-01, 1,234,567.89 of 1234567 in 0.123456789")[1] == []
+    assert replacer.replace("10.20.30.40 and 0123 4567 8901 2345")[1] == ["address", "card"]
+    assert replacer.replace("555-123-4567")[0] == re.sub(r"\((.*)\) ", r"\1-", replacer.replace("(555) 123-4567")[0])
+
+
 def test_archive_round_trip(spark, tmp_path, prose, monkeypatch):
     monkeypatch.setattr(warc, "RANGE_BYTES", 700)
     pages = [(1, "http://a/ b\n", "same"), (2, None, "same"), (3, "http://c", None), (4, "http://d", ""), (9, "é", prose(1, 5000)),
