@@ -4,8 +4,10 @@ Every vector keeps a short list of its nearest neighbours.  Lists start from
 groups of vectors that lie on the same side of random planes, and improve by
 comparing neighbours of neighbours, until an audit against exact answers for some
 vectors is satisfied.  A list that is full of near-duplicates is too short to
-hold them all; the groups of such vectors are compared completely, in blocks that
-return counts rather than pairs.
+hold them all.  So whenever vectors are compared, each also keeps a bond to the
+smallest id that it reaches over links among them, which joins groups whose lists
+name only their own members.  The groups of vectors with full lists are then
+compared completely, in blocks that return counts rather than pairs.
 """
 
 from __future__ import annotations
@@ -43,36 +45,56 @@ def _units(column: pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _nearest(table: pa.Table) -> pa.Table:
-    """The nearest others of each vector in a group."""
-    ids, first = np.unique(table["id"].to_numpy(), return_index=True)
-    table = table.take(first)
-    if len(ids) < 2:
-        return pa.table({"id": ids[:0], "other": ids[:0], "cosine": np.zeros(0)})
-    units = _units(table["vector"])
-    keep = min(LIST, len(ids) - 1)
-    found = []
-    for low in range(0, len(ids), 1024):
-        cosines = units[low:low + 1024] @ units.T
-        rows = np.arange(len(cosines))
-        cosines[rows, rows + low] = -2
-        best = np.argpartition(-cosines, keep - 1, axis=1)[:, :keep]
-        # Summed pair by pair, a cosine is the same to the last bit in every group.
-        found.append((best, (units[low:low + 1024, None] * units[best]).sum(2)))
-    best, cosines = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"id": np.repeat(ids, keep), "other": ids[best.ravel()], "cosine": cosines.ravel()})
+def _bonds(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that are linked to others, and the first row each one reaches."""
+    rows = np.flatnonzero(near.any(1))
+    near = near[np.ix_(rows, rows)]
+    first = np.arange(len(rows))
+    while len(rows):
+        new = np.minimum(first, np.where(near, first, len(rows)).min(1))
+        if (new == first).all():
+            break
+        first = new
+    moved = first != np.arange(len(rows))
+    return rows[moved], rows[first[moved]]
+
+
+def _nearest(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    def nearest(table: pa.Table) -> pa.Table:
+        """The nearest others of each vector in a group; a bond has no cosine."""
+        ids, first = np.unique(table["id"].to_numpy(), return_index=True)
+        table = table.take(first)
+        if len(ids) < 2:
+            return pa.table({"id": ids[:0], "other": ids[:0], "cosine": np.zeros(0)})
+        units = _units(table["vector"])
+        keep = min(LIST, len(ids) - 1)
+        found = []
+        for low in range(0, len(ids), 1024):
+            cosines = units[low:low + 1024] @ units.T
+            rows = np.arange(len(cosines))
+            cosines[rows, rows + low] = -2
+            best = np.argpartition(-cosines, keep - 1, axis=1)[:, :keep]
+            # Summed pair by pair, a cosine is the same to the last bit in every group.
+            found.append((best, (units[low:low + 1024, None] * units[best]).sum(2), cosines >= threshold))
+        best, cosines, near = (np.concatenate(x) for x in zip(*found))
+        bound, to = _bonds(near | near.T)
+        return pa.table({"id": np.concatenate([np.repeat(ids, keep), ids[bound]]), "other": np.concatenate([ids[best.ravel()], ids[to]]),
+                         "cosine": pa.array([*cosines.ravel().tolist(), *[None] * len(bound)], pa.float64())})
+
+    return nearest
 
 
 _FOUND = "id long, other long, cosine double"
 
 
 def _shorten(found: DataFrame) -> DataFrame:
-    """The best ``LIST`` neighbours of each vector."""
+    """The best ``LIST`` neighbours of each vector, and all its bonds."""
     return (found.groupBy("id").agg(F.collect_set(F.struct("cosine", "other")).alias("all"))
-            .select("id", F.expr(f"inline(slice(sort_array(all, false), 1, {LIST}))")).select("id", "other", "cosine"))
+            .select("id", F.expr(f"""inline(concat(slice(sort_array(filter(all, x -> x.cosine is not null), false), 1, {LIST}),
+                                                   filter(all, x -> x.cosine is null)))""")).select("id", "other", "cosine"))
 
 
-def _start(vectors: DataFrame, size: int, width: int) -> DataFrame:
+def _start(vectors: DataFrame, size: int, width: int, threshold: float) -> DataFrame:
     """First neighbour lists, from vectors on the same side of random planes."""
     planes = max(1, math.ceil(math.log2(max(2, size / TOGETHER))))
     normals = np.random.default_rng(3).standard_normal((STARTS, width, planes))
@@ -85,21 +107,22 @@ def _start(vectors: DataFrame, size: int, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), batch["id"], batch["vector"]],
                                                  ["side", "id", "vector"])
 
-    return _in_groups(vectors.mapInArrow(sides, "side long, id long, vector array<float>"), "side", 2 * TOGETHER)
+    return _in_groups(vectors.mapInArrow(sides, "side long, id long, vector array<float>"), "side", 2 * TOGETHER, threshold)
 
 
-def _in_groups(members: DataFrame, key: str, most: int) -> DataFrame:
+def _in_groups(members: DataFrame, key: str, most: int, threshold: float) -> DataFrame:
     """Compare the members of each group; a large group falls into random parts."""
     parts = members.groupBy(key).agg(F.ceil(F.count("*") / most).alias("parts"))
     return (members.join(parts, key).withColumn("part", F.pmod(F.xxhash64("id", key), F.col("parts")))
-            .select(key, "part", "id", "vector").groupBy(key, "part").applyInArrow(_nearest, _FOUND))
+            .select(key, "part", "id", "vector").groupBy(key, "part").applyInArrow(_nearest(threshold), _FOUND))
 
 
-def _refine(lists: DataFrame, vectors: DataFrame) -> DataFrame:
+def _refine(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Compare the neighbours, in either direction, of each vector with one another."""
+    lists = lists.where("cosine is not null")
     both = lists.select(F.col("id").alias("centre"), F.col("other").alias("id")).unionByName(
         lists.select(F.col("other").alias("centre"), "id"))
-    return _in_groups(both.distinct().join(vectors, "id"), "centre", TOGETHER)
+    return _in_groups(both.distinct().join(vectors, "id"), "centre", TOGETHER, threshold)
 
 
 def _audit(vectors: DataFrame, threshold: float) -> Callable[[DataFrame], float]:
@@ -171,15 +194,16 @@ def near_vectors(table: DataFrame, threshold: float = 0.95) -> DataFrame:
         return blank
     vectors = usable.where(F.size("vector") == width["width"])
     recall = _audit(vectors, threshold)
-    lists = cut_lineage(_shorten(_start(vectors, width["count"], width["width"])))
+    lists = cut_lineage(_shorten(_start(vectors, width["count"], width["width"], threshold)))
     for turn in range(1, ROUNDS + 1):
-        lists = cut_lineage(_shorten(lists.unionByName(_refine(lists, vectors))))
+        lists = cut_lineage(_shorten(lists.unionByName(_refine(lists, vectors, threshold))))
         found = recall(lists)
         log.info("round %d: %.3f of the audited links found", turn, found)
         if found >= RECALL and turn > 1:
             break
     near = lists.where(F.col("cosine") >= threshold)
-    parts = components(near.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    parts = components(lists.where((F.col("cosine") >= threshold) | F.col("cosine").isNull())
+                       .select(F.col("id").alias("a"), F.col("other").alias("b")))
     links = (near.select("id", "other").unionByName(near.select(F.col("other").alias("id"), F.col("id").alias("other")))
              .distinct().groupBy("id").agg(F.count("*").alias("listed")))
     full = (near.groupBy("id").count().where(F.col("count") >= LIST).join(parts, F.col("id") == F.col("node"))

@@ -33,6 +33,15 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[5000 + i] == (0, 5000 + i, True) for i in range(len(odd)))
 
 
+def test_groups_larger_than_a_neighbour_list_are_joined(spark):
+    rng = np.random.default_rng(2)
+    centres = np.zeros((2, 16))
+    centres[0, 0], centres[1, :2] = 1, (0.97, np.sqrt(1 - 0.97 ** 2))
+    rows = centres.repeat(30, axis=0) + 0.0005 * rng.standard_normal((60, 16))
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    assert {(r["n_links"], r["component_id"]) for r in near_vectors(table).collect()} == {(59, 0)}
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
