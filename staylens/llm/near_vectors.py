@@ -29,11 +29,15 @@ log = logging.getLogger(__name__)
 #: Neighbours kept per vector, and vectors compared together at most, on average.
 LIST, TOGETHER = 8, 128
 
-#: Random groupings that the lists start from.
-STARTS = 4
+#: Chance that two vectors at the threshold meet in one of the random groupings.
+MEET = 0.99
 
-#: Rounds of refinement at most; vectors in the audit; links it must find.
-ROUNDS, AUDITED, RECALL = 8, 400, 0.98
+#: Rounds of refinement at most; share of the audited links that must be found.
+ROUNDS, RECALL = 8, 0.98
+
+#: Vectors in the audit at first, and at most when few of them have links; how many
+#: with links are enough.
+AUDITED, AUDITED_MOST, LINKED = 400, 6400, 50
 
 #: Members of a dense group that are compared with one another at a time.
 BLOCK = 512
@@ -94,16 +98,23 @@ def _shorten(found: DataFrame) -> DataFrame:
                                                    filter(all, x -> x.cosine is null)))""")).select("id", "other", "cosine"))
 
 
-def _start(vectors: DataFrame, size: int, width: int, threshold: float) -> DataFrame:
-    """First neighbour lists, from vectors on the same side of random planes."""
+def _groupings(planes: int, threshold: float) -> int:
+    """How many random groupings let a pair at the threshold meet: more with more planes."""
+    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** planes
+    return 1 if together > MEET else math.ceil(math.log(1 - MEET) / math.log1p(-together))
+
+
+def _start(vectors: DataFrame, size: int, width: int, threshold: float, turn: int = 0) -> DataFrame:
+    """Neighbours among vectors on the same side of random planes, new ones each turn."""
     planes = max(1, math.ceil(math.log2(max(2, size / TOGETHER))))
-    normals = np.random.default_rng(3).standard_normal((STARTS, width, planes))
+    starts = _groupings(planes, threshold)
+    normals = np.random.default_rng([3, turn]).standard_normal((starts, width, planes))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _units(batch["vector"]) if len(batch) else np.zeros((0, width))
-            for k in range(STARTS):
-                code = (units @ normals[k] > 0) @ (1 << np.arange(planes)) + (k << planes)
+            for k in range(starts):
+                code = (units @ normals[k] > 0) @ (1 << np.arange(planes)) + ((turn * starts + k) << planes)
                 yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), batch["id"], batch["vector"]],
                                                  ["side", "id", "vector"])
 
@@ -125,25 +136,34 @@ def _refine(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame
     return _in_groups(both.distinct().join(vectors, "id"), "centre", TOGETHER, threshold)
 
 
-def _audit(vectors: DataFrame, threshold: float) -> Callable[[DataFrame], float]:
-    """A function that tells which share of true links some vectors' lists hold."""
-    asked = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toArrow()
-    ids, units = asked["id"].to_numpy(), _units(asked["vector"])
+def _audit(vectors: DataFrame, threshold: float) -> dict[int, int]:
+    """True number of links of some vectors that have any, counted exactly."""
+    size = AUDITED
+    while True:
+        asked = vectors.orderBy(F.xxhash64("id"), "id").limit(size).toArrow()
+        ids, units = asked["id"].to_numpy(), _units(asked["vector"])
 
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                near = (units @ _units(batch["vector"]).T >= threshold) & (ids[:, None] != batch["id"].to_numpy())
-                yield pa.RecordBatch.from_pydict({"id": ids, "links": near.sum(1)})
+        def exact(batches: Iterator[pa.RecordBatch], ids: np.ndarray = ids, units: np.ndarray = units) -> Iterator[pa.RecordBatch]:
+            links = np.zeros(len(ids), np.int64)
+            for batch in batches:
+                for low in range(0, len(batch), 512):
+                    part = batch.slice(low, 512)
+                    links += ((units @ _units(part["vector"]).T >= threshold) & (ids[:, None] != part["id"].to_numpy())).sum(1)
+            yield pa.RecordBatch.from_pydict({"id": ids[links > 0], "links": links[links > 0]})
 
-    links = vectors.mapInArrow(exact, "id long, links long").groupBy("id").agg(F.sum("links").alias("links")).toPandas()
-    true = dict(zip(links["id"], np.minimum(links["links"], LIST)))
+        links = vectors.mapInArrow(exact, "id long, links long").groupBy("id").agg(F.sum("links").alias("links")).toArrow()
+        if len(links) >= LINKED or len(ids) < size or size >= AUDITED_MOST:
+            return dict(zip(links["id"].to_pylist(), links["links"].to_pylist()))
+        size *= 4
 
-    def recall(lists: DataFrame) -> float:
-        held = (lists.where((F.col("cosine") >= threshold) & F.col("id").isin(ids.tolist())).groupBy("id").count().toPandas())
-        return sum(held["count"]) / max(1, sum(true.values()))
 
-    return recall if sum(true.values()) else lambda lists: 1.0
+def _recall(links: DataFrame, true: dict[int, int], most: int | None = None) -> float:
+    """Share of the audited vectors' links, up to ``most`` of each, in ``id, links``."""
+    if not true:
+        return 1.0
+    want = {i: min(count, most or count) for i, count in true.items()}
+    held = links.where(F.col("id").isin(list(true))).select("id", "links").toArrow()
+    return sum(min(count, want[i]) for i, count in zip(held["id"].to_pylist(), held["links"].to_pylist())) / sum(want.values())
 
 
 def _count_block(threshold: float) -> Callable[[pa.Table], pa.Table]:
@@ -169,6 +189,21 @@ def _dense_links(members: DataFrame, threshold: float) -> DataFrame:
             .groupBy("id").agg(F.sum("links").alias("links")))
 
 
+def _linked(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Number of links and component of each vector with links."""
+    near = lists.where(F.col("cosine") >= threshold)
+    parts = components(lists.where((F.col("cosine") >= threshold) | F.col("cosine").isNull())
+                       .select(F.col("id").alias("a"), F.col("other").alias("b")))
+    links = (near.select("id", "other").unionByName(near.select(F.col("other").alias("id"), F.col("id").alias("other")))
+             .distinct().groupBy("id").agg(F.count("*").alias("listed")))
+    full = (near.groupBy("id").count().where(F.col("count") >= LIST).join(parts, F.col("id") == F.col("node"))
+            .select("component").distinct())
+    dense = _dense_links(parts.join(full, "component").join(vectors, F.col("node") == F.col("id"))
+                         .select("component", "id", "vector"), threshold)
+    return (links.join(parts.withColumnRenamed("node", "id"), "id").join(dense, "id", "left")
+            .select("id", F.coalesce("links", "listed").alias("links"), "component"))
+
+
 def near_vectors(table: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Link vectors whose cosine reaches the threshold, whatever their labels.
 
@@ -193,25 +228,23 @@ def near_vectors(table: DataFrame, threshold: float = 0.95) -> DataFrame:
     if width is None:
         return blank
     vectors = usable.where(F.size("vector") == width["width"])
-    recall = _audit(vectors, threshold)
-    lists = cut_lineage(_shorten(_start(vectors, width["count"], width["width"], threshold)))
+    true = _audit(vectors, threshold)
+    size = width["count"], width["width"]
+    lists = cut_lineage(_shorten(_start(vectors, *size, threshold)))
     for turn in range(1, ROUNDS + 1):
         lists = cut_lineage(_shorten(lists.unionByName(_refine(lists, vectors, threshold))))
-        found = recall(lists)
-        log.info("round %d: %.3f of the audited links found", turn, found)
+        found = _recall(lists.where(F.col("cosine") >= threshold).groupBy("id").agg(F.count("*").alias("links")), true, LIST)
+        log.info("round %d: lists hold %.3f of the audited links", turn, found)
         if found >= RECALL and turn > 1:
-            break
-    near = lists.where(F.col("cosine") >= threshold)
-    parts = components(lists.where((F.col("cosine") >= threshold) | F.col("cosine").isNull())
-                       .select(F.col("id").alias("a"), F.col("other").alias("b")))
-    links = (near.select("id", "other").unionByName(near.select(F.col("other").alias("id"), F.col("id").alias("other")))
-             .distinct().groupBy("id").agg(F.count("*").alias("listed")))
-    full = (near.groupBy("id").count().where(F.col("count") >= LIST).join(parts, F.col("id") == F.col("node"))
-            .select("component").distinct())
-    dense = _dense_links(parts.join(full, "component").join(vectors, F.col("node") == F.col("id"))
-                         .select("component", "id", "vector"), threshold)
-    result = (links.join(parts.withColumnRenamed("node", "id"), "id").join(dense, "id", "left")
-              .select("id", F.coalesce("links", "listed").alias("links"), "component"))
+            result = cut_lineage(_linked(lists, vectors, threshold))
+            found = _recall(result, true)
+            if found >= RECALL:
+                break
+        if found < RECALL:
+            lists = cut_lineage(_shorten(lists.unionByName(_start(vectors, *size, threshold, turn))))
+    else:
+        result = cut_lineage(_linked(lists, vectors, threshold))
+        log.warning("%.3f of the audited links found after %d rounds", _recall(result, true), ROUNDS)
     return table.select("id").join(result, "id", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),

@@ -42,6 +42,18 @@ def test_groups_larger_than_a_neighbour_list_are_joined(spark):
     assert {(r["n_links"], r["component_id"]) for r in near_vectors(table).collect()} == {(59, 0)}
 
 
+def test_rare_pairs_near_the_threshold_are_found(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.standard_normal((20_000, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = rng.standard_normal((300, 32))
+    aside -= (aside * rows[:300]).sum(1, keepdims=True) * rows[:300]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows[-300:] = 0.955 * rows[:300] + np.sqrt(1 - 0.955 ** 2) * aside
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    assert near_vectors(table).where("n_links = 1 and not kept").count() >= 0.98 * 300
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
