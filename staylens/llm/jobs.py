@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_path
@@ -13,6 +13,8 @@ from .bpe_count import count_tokens
 from .decontaminate import find_passages
 from .language_id import identify_languages
 from .language_model import score_texts
+from .license_scan import license_finds, license_labels
+from .manifest import build_manifest, folded, proof_digest, prove_rows, row_digest
 from .mixing import mix
 from .near_vectors import near_vectors
 from .ngram_join import ngram_groups
@@ -20,6 +22,7 @@ from .surrogates import replace_personal_data
 from .topics import with_topics
 from .url_rules import UNWANTED, judge_urls, site_rule
 from .warc import read_archives, write_archives
+from .whitening import whiten
 
 SURROGATE_KEY = "spark.staylens.surrogates.key"
 
@@ -94,3 +97,37 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to train on so that no source, language or topic dominates."""
     return mix(with_topics(_table(spark, data_dir, "documents")), ["source", "lang", "topic"])
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against one digest of the whole table.
+
+    As an audit of the proofs, one document in three is presented with its capital
+    letters lower-cased; such a text must no longer lead to the root.
+    """
+    def digest(text: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaves = _table(spark, data_dir, "documents").select(
+        F.col("lang").alias("tree"), "doc_id", digest(F.col("text")).alias("digest"),
+        F.when(F.expr("crc32(string(doc_id)) % 3 = 0"), digest(lowered)).alias("presented"))
+    manifest = build_manifest(leaves, ["doc_id"], run_path(spark, "manifests"))
+    proved = prove_rows(manifest).withColumn("root", F.lit(manifest.root).cast("string"))
+    return (proved.withColumn("folded_root", folded(F.coalesce("presented", "digest"), F.col("proof")))
+            .select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen uncorrelated components of every embedding."""
+    return whiten(_table(spark, data_dir, "embeddings"), components=16)
+
+
+#: Exact notices whose every place is reported.
+NOTICES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return license_labels(license_finds(_table(spark, data_dir, "documents"), NOTICES))
