@@ -17,6 +17,7 @@ from .license_rules import SIGNATURES, Signature
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A word of lower-cased text: digits, a-z and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Words before and after a keyword that a signature can see.
 REACH = 16
 
@@ -65,9 +66,14 @@ def license_finds(docs: DataFrame, phrases: dict[str, str], signatures: list[Sig
         "rule int, keyword string, pattern string, label string, base boolean, priority int, strength double")
     keywords = sorted({r[0] for r in listed})
 
-    lowered = F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER)
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                        F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)).alias("words"))
+    # Full lower-casing is faster and may alter words beyond ASCII, but neither their
+    # number nor whether a keyword is there.  Only texts with one are cut exactly.
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"),
+                        F.split(F.lower(text), NO_WORD).alias("rough"))
+    exact = F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(WORD), F.lit(0))
+    texts = texts.select("row", "doc_id", F.size(F.array_remove("rough", "")).alias("n_words"),
+                         F.when(F.arrays_overlap("rough", F.lit(keywords)), exact).otherwise(F.array().cast("array<string>")).alias("words"))
 
     def around(at: Column, low: int, high: int) -> Column:
         """Words at a distance of ``low`` to ``high``, each with a space after it."""
@@ -79,9 +85,7 @@ def license_finds(docs: DataFrame, phrases: dict[str, str], signatures: list[Sig
         i.alias("at"), F.get("words", i).alias("keyword"),
         F.concat(F.lit(" "), around(i, -REACH, -1), F.lit("\n"), around(i, 0, REACH)).alias("context")))
     nothing = F.lit(None).cast("struct<at: int, keyword: string, context: string>")
-    hits = texts.select("row", "doc_id", F.size("words").alias("n_words"),
-                        F.explode(F.concat(F.array(nothing), F.when(F.arrays_overlap("words", F.lit(keywords)), seen)
-                                           .otherwise(F.array().cast("array<struct<at: int, keyword: string, context: string>>")))).alias("hit"))
+    hits = texts.select("row", "doc_id", "n_words", F.explode(F.concat(F.array(nothing), seen)).alias("hit"))
     found = (hits.select("row", "doc_id", "n_words", "hit.*").join(rules, "keyword", "left")
              .withColumn("match", F.expr("regexp_extract(context, pattern, 0)")).where("at is null or match <> ''"))
     start = F.col("at") - _spaces(F.substring_index("match", "\n", 1))

@@ -51,8 +51,9 @@ def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
     added up, so a tree may be as large as the table.
     """
     order = ["tree", *order, "_tie"]
-    ranked = cut_lineage(leaves.withColumn("_tie", F.monotonically_increasing_id())
-                         .repartitionByRange(*order).sortWithinPartitions(*order).drop("_tie"))
+    # Sorting looks at its input twice, so the digests are stored before it.
+    stored = cut_lineage(leaves.withColumn("_tie", F.monotonically_increasing_id()))
+    ranked = cut_lineage(stored.repartitionByRange(*order).sortWithinPartitions(*order).drop("_tie"))
     ranked = (ranked.withColumn("_row", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_row", 33)))
     tree = Window.partitionBy("tree")
