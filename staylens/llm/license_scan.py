@@ -64,7 +64,7 @@ def license_finds(docs: DataFrame, phrases: dict[str, str], signatures: list[Sig
     rules = docs.sparkSession.createDataFrame(
         [(i, *r) for i, r in enumerate(listed)],
         "rule int, keyword string, pattern string, label string, base boolean, priority int, strength double")
-    keywords = sorted({r[0] for r in listed})
+    keywords = sorted({r[0] for r in listed})  # as few as the caller's rules, so they may go to every task
 
     # Full lower-casing is faster and may alter words beyond ASCII, but neither their
     # number nor whether a keyword is there.  Only texts with one are cut exactly.
@@ -86,7 +86,7 @@ def license_finds(docs: DataFrame, phrases: dict[str, str], signatures: list[Sig
         F.concat(F.lit(" "), around(i, -REACH, -1), F.lit("\n"), around(i, 0, REACH)).alias("context")))
     nothing = F.lit(None).cast("struct<at: int, keyword: string, context: string>")
     hits = texts.select("row", "doc_id", "n_words", F.explode(F.concat(F.array(nothing), seen)).alias("hit"))
-    found = (hits.select("row", "doc_id", "n_words", "hit.*").join(rules, "keyword", "left")
+    found = (hits.select("row", "doc_id", "n_words", "hit.*").join(F.broadcast(rules), "keyword", "left")
              .withColumn("match", F.expr("regexp_extract(context, pattern, 0)")).where("at is null or match <> ''"))
     start = F.col("at") - _spaces(F.substring_index("match", "\n", 1))
     end = F.col("at") + _spaces(F.substring_index("match", "\n", -1))
