@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,9 +90,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced.
 
-    ``spark.staylens.surrogates.key`` holds the secret key for production use.
+    ``spark.staylens.surrogates.key`` holds the secret key if several runs are to give
+    the same surrogates; without it, a key is drawn for this run and forgotten.
     """
-    return replace_personal_data(_table(spark, data_dir, "documents"), spark.conf.get(SURROGATE_KEY, "not secret"))
+    return replace_personal_data(_table(spark, data_dir, "documents"), spark.conf.get(SURROGATE_KEY, secrets.token_hex(32)))
 
 
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

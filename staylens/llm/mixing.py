@@ -45,7 +45,8 @@ def goals(shares: DataFrame, budget: float) -> DataFrame:
         short = F.col("share") * level >= F.col("tokens")
         held = shares.agg(F.count_if(short).alias("whole"), F.sum(F.when(short, F.col("tokens"))).alias("tokens"),
                           F.sum(F.when(~short, F.col("share"))).alias("share")).first()
-        if held["whole"] == whole or not held["share"]:
+        # The level only rises.  A value right at it may fall back by a rounding error.
+        if held["whole"] <= whole or not held["share"]:
             return shares.withColumn("goal", F.least(F.col("share") * level, F.col("tokens").cast("double")))
         whole, level = held["whole"], (budget - (held["tokens"] or 0)) / held["share"]
 

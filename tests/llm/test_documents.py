@@ -17,7 +17,7 @@ from staylens.llm.bpe_count import count_tokens
 from staylens.llm.components import components
 from staylens.llm.language_id import identify_languages
 from staylens.llm.language_model import score_texts
-from staylens.llm.mixing import mix
+from staylens.llm.mixing import goals, mix
 from staylens.llm.ngram_join import ngram_groups
 from staylens.llm.row_filter import without
 from staylens.llm.surrogates import ALPHABETS, Replacer, replace_personal_data, scramble
@@ -252,3 +252,14 @@ def test_topics_of_a_rare_language(spark):
     about = [{topics[i] for i, _, lang, k in rows if lang == "en" and k == subject} for subject in range(2)]
     assert not about[0] & about[1]
     assert all(topics[i] in about[k] for i, _, lang, k in rows if lang == "xx")
+
+
+def test_goals_at_the_edge_of_what_a_value_holds(spark):
+    """A budget at which one value is just used up must not be tried for ever."""
+    rng = random.Random(3)
+    for _ in range(6):
+        tokens = [rng.randint(1, 10_000) for _ in range(3)]
+        shares = [t ** 0.7 / sum(x ** 0.7 for x in tokens) for t in tokens]
+        table = spark.createDataFrame([(str(i), t, s) for i, (t, s) in enumerate(zip(tokens, shares))], "by string, tokens long, share double")
+        budget = min(t / s for t, s in zip(tokens, shares))
+        assert sum(r["goal"] for r in goals(table, budget).collect()) == pytest.approx(budget)
