@@ -6,6 +6,8 @@ with the columns they came with; the last one adds why a document was drawn.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +23,29 @@ from staylens.session import cut_lineage, run_path
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: null, empty or without letters."""
+    """Drop documents in no recognisable language: null, empty or without letters.
+
+    In a corpus without any language label nothing can be recognised, so only such
+    documents go there, too.  Documents without an id stay, here and in the next
+    three stages; of an id that repeats, all rows go or stay together.
+    """
+    wordless = docs.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"\p{L}")).select("doc_id")
     rejected = identify_languages(docs, F.lit(True)).where(F.col("lang_pred") == UNDETERMINED).select("doc_id")
-    return without(docs, "doc_id", cut_lineage(rejected.distinct()))
+    return without(docs, "doc_id", cut_lineage(rejected.join(wordless, "doc_id", "left_semi").distinct()))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the smallest id."""
+    """Of documents that share 80% of their five-word shingles, keep the smallest id.
+
+    Repeated rows, alike in id and text, are kept once.
+    """
     copies = ngram_groups(docs, size=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return without(docs, "doc_id", cut_lineage(copies.distinct()))
+    kept = without(docs, "doc_id", cut_lineage(copies.distinct()))
+    repeated = cut_lineage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, "doc_id", "left_semi").withColumn("_digest", F.sha2("text", 256))
+    return without(kept, "doc_id", repeated).unionByName(again.dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,15 +55,24 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in all texts."""
+    """Replace personal data in all texts.
+
+    Without a configured key, one is drawn for this run and forgotten, so nobody can
+    undo the replacements.
+    """
     columns = docs.columns
-    return replace_personal_data(docs, spark.conf.get(SURROGATE_KEY, "not secret")).select(*columns)
+    return replace_personal_data(docs, spark.conf.get(SURROGATE_KEY, secrets.token_hex(32))).select(*columns)
 
 
 def balance(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw documents so that no source, language or topic dominates."""
-    chosen = mix(with_topics(docs), ["source", "lang", "topic"]).where("drawn").select("doc_id", "topic", "probability")
-    return docs.join(chosen.dropDuplicates(["doc_id"]), "doc_id")
+    """Draw documents so that no source, language or topic dominates.
+
+    Adds ``topic`` and ``probability``, in place of columns of that name.  Documents
+    without an id share one draw.
+    """
+    chosen = (mix(with_topics(docs), ["source", "lang", "topic"]).where("drawn")
+              .select(F.col("doc_id").alias("_drawn"), "topic", "probability").dropDuplicates(["_drawn"]))
+    return docs.drop("topic", "probability").join(chosen, F.col("doc_id").eqNullSafe(F.col("_drawn"))).drop("_drawn")
 
 
 STAGES = [

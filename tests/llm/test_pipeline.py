@@ -23,3 +23,16 @@ def test_stages_drop_what_they_should(spark, prose, tmp_path):
         dropped.append(before - {r["doc_id"] for r in docs.select("doc_id").collect()})
     assert dropped == [{0, 1}, {3}, {4}, set()]
     assert 0 < corpus_pipeline.run(spark, folder).count() <= 21
+
+
+def test_odd_corpora(spark, prose, tmp_path):
+    """No language labels, repeated rows, documents without an id, clashing columns."""
+    texts = [prose(i, 60) for i in range(12)]
+    rows = [(i, t, None, "s", i, "old") for i, t in enumerate(texts)] + [(3, texts[3], None, "s", 3, "old"), (None, prose(50, 60), None, None, None, "old")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, topic string")
+    assert corpus_pipeline.keep_readable(spark, docs, "").count() == 14
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r["doc_id"] if r["doc_id"] is not None else -1 for r in kept.collect()) == list(range(-1, 12))
+    drawn = corpus_pipeline.balance(spark, kept, "")
+    assert drawn.columns == [c for c in docs.columns if c != "topic"] + ["topic", "probability"]
+    assert 0 < drawn.count() <= 13 and drawn.where("topic = 'old'").count() == 0
