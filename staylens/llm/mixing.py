@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ log = logging.getLogger(__name__)
 #: many rounds (goals that contradict each other are met as well as possible).
 CLOSE, ROUNDS = 1.01, 12
 
+#: Combinations of values that are fitted in memory: a few megabytes.
+AT_ONCE = 50_000
+
 #: Share of all tokens that a mixture without a stated budget keeps at least.
 LEAST = 0.5
 
@@ -51,12 +56,44 @@ def goals(shares: DataFrame, budget: float) -> DataFrame:
         whole, level = held["whole"], (budget - (held["tokens"] or 0)) / held["share"]
 
 
-def rake(cells: DataFrame, wanted: dict[str, DataFrame]) -> DataFrame:
+def rake(cells: DataFrame, wanted: dict[str, DataFrame], at_once: int = AT_ONCE) -> DataFrame:
     """Add ``taken`` to ``cells``: how many of their tokens meet all goals.
 
     ``cells`` has a column for each respect and ``tokens``.  Each table in
-    ``wanted`` has the respect's column and ``goal``.
+    ``wanted`` has the respect's column and ``goal``.  Up to ``at_once`` cells are
+    fitted in memory, more by Spark jobs; both take the same steps.
     """
+    if cells.count() <= at_once:
+        return _rake_in_memory(cells, wanted)
+    return _rake_by_jobs(cells, wanted)
+
+
+def _rake_in_memory(cells: DataFrame, wanted: dict[str, DataFrame]) -> DataFrame:
+    table = cells.toArrow()
+    tokens = table["tokens"].to_numpy().astype(float)
+    places, goal_of = {}, {}
+    for by, goal in wanted.items():
+        values, places[by] = np.unique(np.array(table[by].to_pylist(), object), return_inverse=True)
+        known = {r[by]: r["goal"] for r in goal.collect()}
+        goal_of[by] = np.array([known[v] for v in values], float)
+    weight = tokens.copy()
+    for _ in range(ROUNDS if len(tokens) else 0):
+        off = 0.0
+        for by, goal in goal_of.items():
+            full, size = weight >= tokens, len(goal)
+            fixed = np.bincount(places[by], np.where(full, tokens, 0.0), size)
+            free = np.bincount(places[by], np.where(full, 0.0, weight), size)
+            # Cells that are taken whole give no more: the others fill the gap.
+            fill = (free > 0) & (goal > fixed)
+            factor = np.where(fill, (goal - fixed) / np.where(free > 0, free, 1.0), goal / (fixed + free))
+            off = max(off, float(np.abs(np.log((fixed + free) / goal)).max()))
+            weight = weight * factor[places[by]]
+        if off < CLOSE - 1:
+            break
+    return cells.sparkSession.createDataFrame(table.append_column("taken", pa.array(np.minimum(weight, tokens))))
+
+
+def _rake_by_jobs(cells: DataFrame, wanted: dict[str, DataFrame]) -> DataFrame:
     # A weight may exceed the cell's tokens; what is taken never does.
     cells = cut_lineage(cells.withColumns({"weight": F.col("tokens").cast("double"), "off": F.lit(0.0)}))
     full = F.col("weight") >= F.col("tokens")

@@ -17,7 +17,7 @@ from staylens.llm.bpe_count import count_tokens
 from staylens.llm.components import components
 from staylens.llm.language_id import identify_languages
 from staylens.llm.language_model import score_texts
-from staylens.llm.mixing import goals, mix
+from staylens.llm.mixing import goals, mix, rake
 from staylens.llm.ngram_join import ngram_groups
 from staylens.llm.row_filter import without
 from staylens.llm.surrogates import ALPHABETS, Replacer, replace_personal_data, scramble
@@ -263,3 +263,15 @@ def test_goals_at_the_edge_of_what_a_value_holds(spark):
         table = spark.createDataFrame([(str(i), t, s) for i, (t, s) in enumerate(zip(tokens, shares))], "by string, tokens long, share double")
         budget = min(t / s for t, s in zip(tokens, shares))
         assert sum(r["goal"] for r in goals(table, budget).collect()) == pytest.approx(budget)
+
+
+def test_raking_in_memory_equals_raking_by_jobs(spark):
+    rng = random.Random(8)
+    rows = [(f"a{i}", f"b{k}", rng.randint(1, 5000)) for i in range(4) for k in range(3) if (i, k) != (1, 1)]
+    cells = spark.createDataFrame(rows, "a string, b string, tokens long")
+    total = sum(r[2] for r in rows)
+    wanted = {by: goals(cells.groupBy(by).agg(F.sum("tokens").alias("tokens")).withColumn("share", F.lit(1 / n)), 0.6 * total).select(by, "goal")
+              for by, n in (("a", 4), ("b", 3))}
+    memory, jobs = ({(r["a"], r["b"]): r["taken"] for r in rake(cells, wanted, at_once).collect()} for at_once in (100, 0))
+    assert memory == pytest.approx(jobs) and len(memory) == len(rows)
+    assert rake(cells.limit(0), wanted).count() == 0
