@@ -12,16 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .quantiles import quantiles
+
 
 def fences(df: DataFrame, cols: list[str], low_q: float = 0.15, high_q: float = 0.85,
            exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """(column, q15, q85, low, up) for each column, from one aggregate."""
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        q = F.percentile(x, [low_q, high_q]) if exact else F.percentile_approx(x, [low_q, high_q], accuracy)
-        aggs.append(q.alias(c))
-    wide = df.agg(*aggs)
+    """(column, q15, q85, low, up) for each column."""
+    if exact:
+        found = quantiles(df, cols, [low_q, high_q])
+        wide = df.sparkSession.createDataFrame([tuple(found[c] or [None, None] for c in cols)],
+                                               ", ".join(f"`{c}` array<double>" for c in cols))
+    else:
+        wide = df.agg(*[F.percentile_approx(F.col(c).cast("double"), [low_q, high_q], accuracy).alias(c) for c in cols])
     structs = [F.struct(F.lit(c).alias("column"), F.col(c)[0].alias("q15"), F.col(c)[1].alias("q85"))
                for c in cols]
     long = wide.select(F.explode(F.array(*structs)).alias("x")).select("x.*")

@@ -8,10 +8,14 @@ driver, and only where a later step's schema depends on them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .quantiles import quantiles
+
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.ShortType)
 
 
@@ -48,15 +52,15 @@ def describe(df: DataFrame, cols: list[str] | None = None, exact: bool = True,
              accuracy: int = 10000) -> DataFrame:
     """n, mean, sample deviation, min, quartiles and max per numeric column.
 
-    ``exact`` quartiles interpolate linearly between order statistics
-    (``percentile``, which holds one count per distinct value); otherwise
+    ``exact`` quartiles interpolate linearly between order statistics; otherwise
     ``percentile_approx`` returns actual values within 1/accuracy in rank.
     """
     cols = cols or numeric_columns(df)
+    quartiles = quantiles(df, cols, [0.25, 0.5, 0.75]) if exact else {}
     aggs: list[Column] = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = (F.percentile(x, [0.25, 0.5, 0.75]) if exact
+        q = (F.any_value(F.lit(quartiles[c]).cast("array<double>")) if quartiles.get(c)
              else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy))
         aggs += [F.count(x).alias(f"n__{c}"), F.avg(x).alias(f"mean__{c}"),
                  F.stddev_samp(x).alias(f"stddev__{c}"), F.min(x).alias(f"min__{c}"),
@@ -69,12 +73,16 @@ def describe(df: DataFrame, cols: list[str] | None = None, exact: bool = True,
 
 
 def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Exact number of distinct non-null values per column, with its type."""
-    cols = cols or df.columns
-    wide = df.agg(*[F.count_distinct(F.col(c)).alias(f"distinct__{c}") for c in cols])
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    wide = wide.select("*", *[F.lit(types[c]).alias(f"data_type__{c}") for c in cols])
-    return _wide_to_long(wide, {"data_type": cols, "distinct": cols})
+    """Exact number of distinct non-null values per column, with its type.
+
+    Each column is read by itself and repeated values are dropped before they are
+    shuffled, so no row is copied for every column.
+    """
+    types = dict(df.dtypes)
+    counted = [df.select(c).where(F.col(c).isNotNull()).distinct()
+               .agg(F.lit(c).alias("column"), F.lit(types[c]).alias("data_type"), F.count("*").alias("distinct"))
+               for c in cols or df.columns]
+    return reduce(DataFrame.unionAll, counted)
 
 
 def approx_distinct_counts(df: DataFrame, cols: list[str] | None = None, lg_k: int = 14,
