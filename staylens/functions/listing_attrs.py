@@ -64,7 +64,7 @@ def bathrooms_by_words(c: str | Column = "bathrooms_text") -> Column:
     for word in BATH_WORDS_REMOVED:
         stripped = F.replace(stripped, F.lit(word), F.lit(""))
     return (F.when(c.isin(*HALF_BATH_PHRASES), F.lit(0.5))
-            .otherwise(plain_number(F.trim(stripped))))
+            .otherwise(plain_number(F.btrim(stripped, F.lit(" \t\n\r\f\v")))))
 
 
 # Property groups: the first substring rule that the property type meets wins.
