@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 #: Symbols below this one are single bytes.
 FIRST_MERGED = 512
 
-#: A Python worker remembers the counts of this many pieces of text, some 200 MB,
-#: then starts afresh.
+#: A Python worker remembers the counts of this many pieces of text and of as many
+#: words, some 200 MB each, then starts afresh.
 REMEMBERED = 1_000_000
 
 
@@ -116,6 +116,8 @@ class PieceCounts(dict):
             symbols[-1] += 256
             count = count_merged(symbols, self._merges)
             if len(word) <= 64:
+                if len(self._words) >= REMEMBERED:
+                    self._words.clear()
                 self._words[word] = count
         return count
 
@@ -133,7 +135,6 @@ class PieceCounts(dict):
         if len(piece) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
-                self._words.clear()
             self[piece] = count
         return count
 

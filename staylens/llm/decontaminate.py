@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 #: One edit is allowed for this many characters of an item.
 CHARACTERS_PER_EDIT = 20
 
-#: Shorter items are everyday phrases rather than test items.
-SHORTEST = 40
-
 #: Items are searched for in blocks of about this many characters, so that the
 #: search structure of a task stays below some 100 MB.
 BLOCK_CHARACTERS = 400_000
@@ -67,11 +64,12 @@ class Finder:
     """Searches texts for a block of test items."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = items
+        # An item without a budget must stand between spaces, as whole words.
+        self.items = [(item_id, item if len(item) >= CHARACTERS_PER_EDIT else f" {item} ", len(item) // CHARACTERS_PER_EDIT)
+                      for item_id, item in items]
         pieces = defaultdict(list)
-        for k, (_, item) in enumerate(items):
-            count = len(item) // CHARACTERS_PER_EDIT + 1
-            cuts = [len(item) * i // count for i in range(count + 1)]
+        for k, (_, item, budget) in enumerate(self.items):
+            cuts = [len(item) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces[item[a:b]].append((k, a))
         self.pieces = ahocorasick.Automaton()
@@ -80,33 +78,34 @@ class Finder:
         self.pieces.make_automaton()
 
     def find(self, text: str | None) -> list[tuple[int, int]]:
-        """Items in the text with their fewest edits, within budget."""
-        text = plain(text)
+        """Ids of the items in the text with their fewest edits, within budget."""
+        text = f" {plain(text)} "
         tried: dict[int, int] = {}
         found: dict[int, int] = {}
         for end, (length, places) in self.pieces.iter(text):
             for k, offset in places:
-                item = self.items[k][1]
-                budget = len(item) // CHARACTERS_PER_EDIT
+                item_id, item, budget = self.items[k]
                 start = end + 1 - length - offset
-                if found.get(k) == 0 or tried.get(k) == start:
+                if found.get(item_id) == 0 or tried.get(k) == start:
                     continue
                 tried[k] = start  # an exact copy hits with all its pieces at one start
                 low = max(0, start - budget)
-                edits, _ = best_match(item, text[low:start + len(item) + budget])
-                if edits <= min(budget, found.get(k, budget)):
-                    found[k] = edits
-        return [(self.items[k][0], edits) for k, edits in found.items()]
+                edits = best_match(item, text[low:start + len(item) + budget])[0] if budget else 0
+                if edits <= min(budget, found.get(item_id, budget)):
+                    found[item_id] = edits
+        return list(found.items())
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, shortest: int = 1) -> DataFrame:
     """Documents that contain a test item: ``doc_id, item_id, edits``.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``.  Letter case, punctuation and white space don't count.  One row per
     row of ``docs`` and item found in it, with the fewest edits of any place.
-    Null and empty texts match nothing; neither do items of fewer than
-    ``SHORTEST`` characters.  A repeated item is searched for once.
+    Null and empty texts match nothing.  Items too short for an edit are found as
+    whole words; ``shortest`` leaves out items of fewer characters, where they are
+    everyday phrases.  A repeated item is searched for once; of several texts with
+    one id, the best match counts.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -114,12 +113,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .groupBy(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).count())
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = characters // BLOCK_CHARACTERS + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
     schema = "doc_id long, item_id long, edits int"
     results = []
     for k in range(blocks):
-        wanted = [(row["item_id"], plain(row["text"])) for row in items.where(block == k).collect()]
-        shared = spark.sparkContext.broadcast([x for x in wanted if len(x[1]) >= SHORTEST])
+        wanted = {(row["item_id"], plain(row["text"])) for row in items.where(block == k).collect()}
+        shared = spark.sparkContext.broadcast(sorted(x for x in wanted if len(x[1]) >= max(shortest, 1)))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             finder = Finder(shared.value) if shared.value else None

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,18 +28,53 @@ ALPHABETS = [
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 ]
-_CLASS = {letter: alphabet for alphabet in ALPHABETS for letter in alphabet}
-_HEX = {letter: alphabet for alphabet in ("0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ")
-        for letter in alphabet}
+
+
+class Classes(dict):
+    """The characters that may replace a character, itself included.
+
+    Letters of no given alphabet change with the letters of the same kind (capital,
+    small or without case) among their 64 neighbours in Unicode, so every script has
+    surrogates.  Other characters stand only for themselves.
+    """
+
+    def __init__(self, alphabets: list[str]):
+        super().__init__({letter: alphabet for alphabet in alphabets for letter in alphabet})
+        self._given = frozenset(self)
+
+    def __missing__(self, letter: str) -> str:
+        kind, first = unicodedata.category(letter), ord(letter) & ~63
+        self[letter] = letter if kind[0] != "L" else "".join(
+            x for x in map(chr, range(first, first + 64)) if x not in self._given and unicodedata.category(x) == kind)
+        return self[letter]
+
+
+_CLASS = Classes(ALPHABETS)
+_HEX = Classes(["0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ"])
+
+#: What stands before a person's name.
+TITLES = ("Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Señorita|Sr|Sra|Dra|"
+          "Signor|Signora|Pan|Pani|Господин|Госпожа")
+INTRODUCTIONS = ("my name is|mein name ist|ich hei(?:ß|ss)e|je m['’]appelle|mon nom est|me llamo|mi nombre es|mi chiamo|"
+                 "nazywam się|меня зовут")
+_BEFORE_NAME = rf"\b(?:(?-i:(?:(?:{TITLES})\b\.? )+)|(?=[ijmnм])(?:{INTRODUCTIONS}) )"
+
+#: A name begins with a capital, or with a letter of a script without them.
+_INITIAL = f"(?![{''.join(x for x in map(chr, range(0x10000)) if x.islower())}])[^\\W\\d_]"
+_ONE_NAME = rf"(?:{_INITIAL}['’])?{_INITIAL}[^\W\d_]*"
+_PARTICLES = r"(?:(?:van|von|der|den|de|del|della|di|da|dos|la|le|bin|al|el) ){0,3}"
+
+#: Country codes of one and two digits; all others have three.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 #: What counts as personal data.  Marks between the parts of an entity are kept.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?:token|secret|password|passwd|api[_-]?key)\W{1,12}[\w+/-]{12,}|\b(?=[a-f]*\d)[\da-f]{32,}\b",
+    "email": r"(?:(?<![\w.+-])[\w.+-]++|(?<=\d)[\w.+-]{1,64})@[\w-]+(?:\.[\w-]+)+",
+    "secret": r"(?=[tspa])(?:token|secret|password|passwd|api[_-]?key)\W{1,12}[\w+/-]{12,}|\b(?=[a-f]*\d)[\da-f]{32,}\b",
     "phone": "|".join([
         r"\+\d{1,3}\W{1,6}\d{2,4}\W{1,6}\d{3,4}\W{1,6}\d{3,4}\b|\(\d{3}\)\W{1,5}\d{3}\W{1,5}\d{4}\b",
         # International, in groups of any length.
-        r"(?<!\w)\+\d(?:[ \u00a0.()/-]{0,3}\d){6,14}(?!\d)",
+        r"(?<!\w)(?:\+|00(?=[1-9]))\d(?:[ \u00a0.()/-]{0,3}\d){6,14}(?!\d)",
         # Three, three and four digits.
         r"(?<![\w.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
         # With a leading zero; but no date, network address or card number.
@@ -50,17 +86,19 @@ PATTERNS = {
     "address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
     "card": r"\b\d(?:[ -]?\d){12,18}\b",
     "number": r"\b\d{3}-\d{2}-\d{4}\b|\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}\b",
-    "person": r"(?-i:\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Sr|Sra)\b\.? (?:[A-ZÀ-ÞΑ-ΩА-Я][^\W\d_]*[ -]){0,2}[A-ZÀ-ÞΑ-ΩА-Я][^\W\d_]+)",
+    "person": rf"{_BEFORE_NAME}(?-i:(?:{_ONE_NAME}[ -]{_PARTICLES}){{0,2}}{_ONE_NAME})",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()), re.IGNORECASE)
 _LEAD = {
     "secret": re.compile(r"(?:token|secret|password|passwd|api[_-]?key)\W{1,12}", re.IGNORECASE),
-    "phone": re.compile(r"\D*\+\d{1,3}"),
-    "person": re.compile(r"\w+\.? "),
+    # The country code and the zero or one dialled before the number itself.
+    "phone": re.compile(rf"[^\d+]*(?:(?:\+|00){_COUNTRY}(?:\D{{0,3}}0)?|1(?=\D+[2-9](?:\D*\d){{9}}$)|0)?"),
+    "person": re.compile(_BEFORE_NAME, re.IGNORECASE),
 }
-_NAME = re.compile(r"[^ -]+")
+_NAME = re.compile(rf"\b{_ONE_NAME}\b")
+_FOREIGN_DIGIT = re.compile(r"(?![0-9])\d")
 #: No entity is found in a text without one of these.
-_TRIGGER = re.compile(r"[0-9@]|\b(?:M(?:r|rs|s|iss|onsieur|adame)|Dr|Herr|Frau|S(?:eñor|eñora|r|ra))\b|secret|token|passw|key", re.IGNORECASE)
+_TRIGGER = re.compile(rf"[\d@]|{_BEFORE_NAME}|(?=[stpk])(?:secret|token|passw|key)", re.IGNORECASE)
 
 
 def _shift(key: bytes, turn: int, context: str, size: int) -> bytes:
@@ -109,9 +147,9 @@ def derange(form: str, sizes: list[int], digits: list[int], key: bytes) -> list[
     return made
 
 
-def scramble(text: str, key: bytes, classes: dict[str, str] = _CLASS, keep_end: int = 0) -> str:
+def scramble(text: str, key: bytes, classes: Classes = _CLASS, keep_end: int = 0) -> str:
     """The surrogate of an entity's text: never itself, and never another's."""
-    free = [i for i, letter in enumerate(text[:len(text) - keep_end]) if letter in classes]
+    free = [i for i, letter in enumerate(text[:len(text) - keep_end]) if len(classes[letter]) > 1]
     if not free:
         return text
     alphabets = [classes[text[i]] for i in free]
@@ -164,6 +202,14 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     return scramble(entity, key)
 
 
+def _in_digits_of(entity: str, made: str) -> str:
+    """The surrogate with digits of the entity's own script."""
+    if entity.isascii() or len(entity) != len(made):
+        return made
+    return "".join(chr(ord(old) - unicodedata.decimal(old) + int(new)) if old.isdecimal() and new.isdecimal() else new
+                   for old, new in zip(entity, made))
+
+
 class Replacer:
     """Replaces the entities of whole texts."""
 
@@ -179,27 +225,35 @@ class Replacer:
         names: set[str] = set()
         # Texts between entities alternate with the entities' surrogates.
         pieces, end = [], 0
-        for match in _ANY.finditer(text):
+        # Entities are found, and remembered, with ordinary digits.
+        plain = _FOREIGN_DIGIT.sub(lambda digit: str(unicodedata.decimal(digit[0])), text)
+        for match in _ANY.finditer(plain):
             kind, entity = match.lastgroup, match[0]
             kinds.append(kind)
             lead = _LEAD[kind].match(entity) if kind in _LEAD else None
-            start = lead.end() if lead else 0
+            start = match.start() + (lead.end() if lead else 0)
+            entity = plain[start:match.end()]
             if kind == "person":
-                names.update(name for name in _NAME.findall(entity[start:]) if len(name) > 1)
-            pieces += [text[end:match.start()], entity[:start] + self._surrogate(kind, entity[start:])]
+                names.update(name for name in _NAME.findall(entity) if len(name) > 1)
+            pieces += [text[end:match.start()],
+                       text[match.start():start] + _in_digits_of(text[start:match.end()], self._surrogate(kind, entity))]
             end = match.end()
         pieces.append(text[end:])
         if names:
             # Mentions without a title, also in capitals.
             originals = {form: name for name in sorted(names) for form in (name.upper(), name)}
-            mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(originals, key=len, reverse=True)))})\b")
 
             def again(match: re.Match) -> str:
+                article, name = "", match[0]
+                if name not in originals and name[1:2] in ("'", "’"):
+                    article, name = name[:2], name[2:]
+                if name not in originals:
+                    return match[0]
                 kinds.append("person")
-                made = self._surrogate("person", originals[match[0]])
-                return made if match[0] in names else made.upper()
+                made = self._surrogate("person", originals[name])
+                return article + (made if name in names else made.upper())
 
-            pieces[::2] = [mention.sub(again, piece) for piece in pieces[::2]]
+            pieces[::2] = [_NAME.sub(again, piece) for piece in pieces[::2]]
         return "".join(pieces), kinds
 
 

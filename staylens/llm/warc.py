@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote, unquote, urlparse
@@ -38,13 +39,18 @@ def _member(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def record(page_id: int, url: str | None, payload: bytes, original: int | None) -> bytes:
+def _record_id(page_id: int | None, url: str | None, payload: bytes) -> str:
+    """The page's number or, for a page without one, an id made from its content."""
+    return _ID % page_id if page_id is not None else f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {hashlib.sha1(payload).hexdigest()}').urn}>"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, original: int | None) -> bytes:
     """One gzipped record; with ``original``, a revisit without the payload."""
     head = _HEAD % len(payload)
     body = head if original is not None else head + payload
     fields = {
         "WARC-Type": "response" if original is None else "revisit",
-        "WARC-Record-ID": _ID % page_id,
+        "WARC-Record-ID": _record_id(page_id, url, payload),
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": quote(url, safe=":/?#[]@!$&'()*+,;=%~") if url else None,
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
@@ -63,20 +69,23 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     ``pages`` needs ``page_id``, ``url`` and ``html`` (null: empty payload).
     Among pages whose equal payload has at least ``least_bytes`` bytes, the one
     with the largest id becomes a response, the others revisits that refer to it.
-    Rows without an id are left out.
+    Rows without an id get a record, too: a revisit if a page with an id has the
+    same payload, else a response.
 
     The writer ends every row with a separator.  The last byte of a gzip member
     is the highest of its length and so zero below 16 MB: the separator is that
     byte.  A longer record gets an empty member behind it, which ends in zero.
     """
-    pages = (pages.where("page_id is not null")
+    pages = (pages
              .select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                      F.coalesce(F.encode(F.col("html").cast("string"), "UTF-8"), F.lit(b"")).alias("payload"))
              .withColumn("digest", F.sha1("payload")))
     digests = pages.where(F.length("payload") >= least_bytes).select("page_id", "digest")
-    newest = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.min("page_id").alias("oldest"))
-    repeats = (digests.join(newest.where("original > oldest").drop("oldest"), "digest")
-               .where("page_id < original").distinct())
+    newest = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.min("page_id").alias("oldest"),
+                                             F.max(F.isnull("page_id")).alias("nameless"))
+    repeats = (digests.join(newest.where("original > oldest or nameless").select("digest", "original"), "digest")
+               .where("page_id < original or page_id is null and original is not null").distinct()
+               .select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "original"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +95,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
                 packed.append((data if data[-1] == 0 else data + _EMPTY)[:-1])
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["value"])
 
-    (pages.join(repeats, ["page_id", "digest"], "left").select("page_id", "url", "payload", "original")
+    same = F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest"))
+    (pages.join(repeats, same, "left").select("page_id", "url", "payload", "original")
      .mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", "\0").text(folder))
 
@@ -94,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
 def _open(path: str) -> pa.NativeFile:
     if urlparse(path).scheme in ("", "file"):
         return fs.LocalFileSystem().open_input_file(unquote(urlparse(path).path))
-    found, inner = fs.FileSystem.from_uri(path)
+    found, inner = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
     return found.open_input_file(inner)
 
 
@@ -105,7 +115,7 @@ def _decode(file: pa.NativeFile, start: int, held: memoryview) -> tuple[bytes, i
     first, so chance magic bytes inside compressed data cost little.
     """
     unpack = zlib.decompressobj(wbits=31)
-    parts, at = [], start
+    parts, at, head = [], start, b""
     try:
         while not unpack.eof:
             data = held[at - start:at - start + (64 << 10 if parts else 512)]
@@ -116,8 +126,10 @@ def _decode(file: pa.NativeFile, start: int, held: memoryview) -> tuple[bytes, i
                     return None
             at += len(data)
             parts.append(unpack.decompress(data))
-            if len(parts) == 1 and not parts[0].startswith(b"WARC/") and parts[0]:
-                return None
+            if len(head) < 5:  # the range may end within the first few bytes
+                head = (head + parts[-1])[:5]
+                if not b"WARC/".startswith(head):
+                    return None
     except zlib.error:
         return None
     return b"".join(parts), at - len(unpack.unused_data)
@@ -142,35 +154,49 @@ def read_range(path: str, low: int, high: int) -> Iterator[bytes]:
 
 def _field(head: bytes, name: bytes) -> str | None:
     found = re.search(rb"\r\n" + name + rb": *([^\r]*)", head, re.IGNORECASE)
-    return found[1].decode() if found else None
+    return found[1].decode(errors="replace").strip() if found else None
 
 
-def parse_record(content: bytes) -> dict:
-    """Id, type, reference, digest and payload of one record."""
-    head, _, rest = content.partition(b"\r\n\r\n")
-    body = rest[:int(_field(head, b"Content-Length"))]
-    http, _, payload = body.partition(b"\r\n\r\n")
-    kind, refers = _field(head, b"WARC-Type"), _field(head, b"WARC-Refers-To")
-    number = lambda value: int(re.search(r"(-?\d+)>$", value)[1]) if value else None
-    revisit = kind == "revisit"
-    return {
-        "page_id": number(_field(head, b"WARC-Record-ID")), "url": _field(head, b"WARC-Target-URI"), "record_type": kind,
-        "refers_to": number(refers), "payload": None if revisit else payload,
-        "payload_bytes": int(_field(http, b"Content-Length")) if revisit else len(payload),
-        "payload_digest": _field(head, b"WARC-Payload-Digest").partition(":")[2] if revisit
-        else base64.b32encode(hashlib.sha1(payload).digest()).decode(),
-    }
+def _page_number(record_id: str | None) -> int | None:
+    found = re.fullmatch(_ID.replace("%d", r"(-?\d+)"), record_id or "")
+    return int(found[1]) if found else None
+
 
+def parse_record(content: bytes) -> dict:
+    """Ids, type, reference, digest and payload of one record.
 
-_RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+    The payload of an HTTP message is what follows its header; that of any other
+    record, such as ``warcinfo`` or ``metadata``, is its whole block.
+    """
+    head, _, body = content.partition(b"\r\n\r\n")
+    size = _field(head, b"Content-Length")
+    body = body[:int(size)] if size else body
+    http, payload = b"", body
+    if (_field(head, b"Content-Type") or "").startswith("application/http"):
+        http, _, payload = body.partition(b"\r\n\r\n")
+    kind, own, refers = (_field(head, name) for name in (b"WARC-Type", b"WARC-Record-ID", b"WARC-Refers-To"))
+    found = {"page_id": _page_number(own), "record_id": own, "url": _field(head, b"WARC-Target-URI"), "record_type": kind,
+             "refers_to": _page_number(refers), "refers_to_record": refers}
+    if kind == "revisit":
+        size, digest = _field(http, b"Content-Length"), _field(head, b"WARC-Payload-Digest")
+        return found | {"payload": None, "payload_bytes": int(size) if size else None,
+                        "payload_digest": digest.rpartition(":")[2] if digest else None}
+    return found | {"payload": payload, "payload_bytes": len(payload),
+                    "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode()}
+
+
+_RECORD = pa.schema([("page_id", pa.int64()), ("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()),
+                     ("refers_to", pa.int64()), ("refers_to_record", pa.string()),
                      ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """All records of a folder of archives, one row each.
 
-    Columns: ``page_id, url, record_type, refers_to, payload, payload_bytes,
-    payload_digest``.  A revisit has no payload; its size and digest are those of
+    Columns: ``page_id, record_id, url, record_type, refers_to, refers_to_record,
+    payload, payload_bytes, payload_digest``.  Archives of other programs can be read,
+    too, if each record is a gzip member; their records have no ``page_id`` and
+    ``refers_to``, only the ids as the archive states them.  A revisit has no payload; its size and digest are those of
     the full one, as the archive states them.  Responses are measured anew.
     ``with_payload=False`` leaves payloads null.  An empty folder gives no rows.
     """
@@ -193,5 +219,5 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    return ranges.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload binary, "
-                                   "payload_bytes long, payload_digest string")
+    return ranges.mapInArrow(read, "page_id long, record_id string, url string, record_type string, refers_to long, "
+                                   "refers_to_record string, payload binary, payload_bytes long, payload_digest string")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -275,3 +278,68 @@ def test_raking_in_memory_equals_raking_by_jobs(spark):
     memory, jobs = ({(r["a"], r["b"]): r["taken"] for r in rake(cells, wanted, at_once).collect()} for at_once in (100, 0))
     assert memory == pytest.approx(jobs) and len(memory) == len(rows)
     assert rake(cells.limit(0), wanted).count() == 0
+
+
+def test_one_phone_number_has_one_surrogate():
+    # Numbers made up for this test: country code, national zero and digits of another script don't matter.
+    forms = ["+33612345678", "+33 (0)6 12 34 56 78", "0033 612345678", "06 12 34 56 78", "٠٦ ١٢ ٣٤ ٥٦ ٧٨"]
+    made = [re.sub(r"\D", "", Replacer("k").replace(f"so {form}, or")[0]) for form in forms]
+    assert len({str(int(x))[-9:] for x in made}) == 1 and not made[0].endswith("612345678")
+    assert made[-1] == "".join(chr(0x660 + int(x)) for x in made[-2])
+
+
+def test_names_in_any_script_and_after_introductions():
+    # People made up for this test.
+    text = "Mr Łukasz Żółć met Mr O'Brien; Prof. Dr. Vincent van Gogh said: my name is John Smith. Mr 김민준 and 김민준@회사.com, O'Brien's."
+    made, kinds = Replacer("k").replace(text)
+    assert not any(name in made for name in ("Łukasz", "Żółć", "Brien", "Vincent", "Gogh", "John", "Smith", "김민", "회사"))
+    assert " van " in made and made.count(re.search(r"met Mr (\w'\w+);", made)[1]) == 2
+    assert kinds.count("person") == 6 and "email" in kinds
+
+
+def test_long_runs_without_entities_take_linear_time():
+    for run in ("a" * 400_000, "a." * 200_000, "a@" * 200_000, "Mr " * 130_000):
+        began = time.monotonic()
+        Replacer("k").replace(run + " 1")
+        assert time.monotonic() - began < 20
+
+
+@pytest.mark.parametrize("size", [61, 300, 5000])
+def test_no_record_is_lost_or_read_twice_at_a_range_border(tmp_path, prose, size):
+    data = b"".join(warc.record(i, None, prose(i, i % 50).encode(), None) for i in range(500))
+    (tmp_path / "a").write_bytes(data)
+    found = [warc.parse_record(content)["page_id"] for low in range(0, len(data), size)
+             for content in warc.read_range(str(tmp_path / "a"), low, min(low + size, len(data)))]
+    assert found == list(range(500))
+
+
+def test_archives_of_other_programs(spark, tmp_path):
+    # Records made up for this test, as crawlers write them.
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>hi</p>"
+    name = "<urn:uuid:0b6e3f3c-6c43-4d5a-9a51-%012d>"
+    record = lambda number, kind, media, body: warc._member(
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name % number}\r\nContent-Type: {media}\r\nContent-Length: {len(body)}\r\n\r\n"
+        .encode() + body + b"\r\n\r\n")
+    (tmp_path / "crawl.warc.gz").write_bytes(
+        record(1, "warcinfo", "application/warc-fields", b"software: none\r\n") + record(2, "response", "application/http; msgtype=response", http)
+        + record(3, "request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n"))
+    rows = {r["record_type"]: r for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert {kind: bytes(r["payload"]) for kind, r in rows.items()} == {"warcinfo": b"software: none\r\n", "response": b"<p>hi</p>", "request": b""}
+    assert rows["response"]["record_id"] == name % 2 and rows["response"]["page_id"] is None
+    assert rows["response"]["payload_digest"] == base64.b32encode(hashlib.sha1(b"<p>hi</p>").digest()).decode()
+
+
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    folder = str(tmp_path / "archives")
+    pages = [(1, "http://a", "same"), (None, "http://b", "same"), (None, "http://c", "own"), (None, "http://c", "own")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    rows = [(r["page_id"], r["url"], r["record_type"], r["refers_to"]) for r in warc.read_archives(spark, folder).collect()]
+    assert sorted(rows, key=str) == sorted([(1, "http://a", "response", None), (None, "http://b", "revisit", 1),
+                                            (None, "http://c", "response", None), (None, "http://c", "response", None)], key=str)
+
+
+def test_short_and_repeated_test_items(spark):
+    benchmark = spark.createDataFrame([(1, "blue whale"), (2, "Two  texts, one id!"), (2, "two texts one id"), (3, "?!")], "item_id long, text string")
+    docs = table(spark, ["A BLUE, whale.", "some blue whales", "two texts; one id", "?!"])
+    assert sorted(tuple(r) for r in decontaminate.find_passages(docs, benchmark).collect()) == [(0, 1, 0), (2, 2, 0)]
+    assert [r["doc_id"] for r in decontaminate.find_passages(docs, benchmark, shortest=12).collect()] == [2]
