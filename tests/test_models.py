@@ -205,3 +205,14 @@ def test_neighbours_of_incomplete_and_few_rows(spark):
     assert {r["id"]: r["prediction"] for r in knn.knn_regress(rows, rows, ["a"], "y").collect()} == {1: 4.0, 2: None, 3: 4.0}
     none = knn.knn_regress(rows.limit(0), rows, ["a"], "y").collect()
     assert [r["prediction"] for r in none] == [None] * 3
+
+
+def test_neighbours_are_kept_per_query_not_per_pair(spark):
+    """Only the closest points of a box leave it, with ties to the smaller id."""
+    points = spark.createDataFrame([(i, float(i), [float(i // 2), 0.0], 7) for i in range(400, -1, -1)],
+                                   "tid long, y double, at array<double>, box long")
+    queries = spark.createDataFrame([([10.2, 0.0], 7), ([10.5, 0.0], 7), ([1.0, 1.0], 8)], "at array<double>, box long")
+    found = {}
+    for r in knn._closest(queries, points, 2, 3, ("tid", "y")).collect():
+        found.setdefault(r["at"][0], []).append((round(r["d2"], 9), r["tid"]))
+    assert found == {10.2: [(0.04, 20), (0.04, 21), (0.64, 22)], 10.5: [(0.25, 20), (0.25, 21), (0.25, 22)]}
