@@ -45,46 +45,46 @@ NEGATION, EMPHASIS = -0.74, (0.293, 0.27835, 0.2637)
 
 
 def _effect(token: Column) -> Column:
-    """``n``, ``b`` or ``d`` for a negator, booster or damper, and ``-`` for other tokens."""
-    def among(words: list[str]) -> Column:
-        return token.isin(words) | F.btrim(token, F.lit(SENTIMENT_STRIP)).isin(words)
+    """``n``, ``b`` or ``d`` for a negator, booster or damper, and ``-`` for other tokens.
 
-    return (F.when(token.contains("n't") | among(NEGATORS), "n").when(among(BOOSTERS), "b")
-            .when(among(DAMPERS), "d").otherwise("-"))
+    One lookup instead of a test per word: the JVM doesn't compile very long methods.
+    """
+    words = [(w, effect) for effect, group in (("n", NEGATORS), ("b", BOOSTERS), ("d", DAMPERS)) for w in group]
+    known = F.create_map(*[F.lit(x) for pair in words for x in pair])
+    return F.when(token.contains("n't"), "n").otherwise(F.coalesce(known[F.btrim(token, F.lit(SENTIMENT_STRIP))], F.lit("-")))
 
 
-def _in_context(valence: Column, before: Column) -> Column:
-    """A term's valence after the effects of the tokens before it, nearest first."""
-    for distance, push in enumerate(EMPHASIS, start=1):
-        effect = F.substring(before, distance, 1)
-        away = F.when(valence >= 0, F.lit(push)).otherwise(F.lit(-push))
-        valence = (F.when(effect == "n", valence * NEGATION).when(effect == "b", valence + away)
-                   .when(effect == "d", valence - away).otherwise(valence))
-    return valence
+def _after(effect: Column, push: float) -> Column:
+    """The column ``valence`` after the ``effect`` of one token before it."""
+    valence = F.col("valence")
+    away = F.when(valence >= 0, F.lit(push)).otherwise(F.lit(-push))
+    return (F.when(effect == "n", valence * NEGATION).when(effect == "b", valence + away)
+            .when(effect == "d", valence - away).otherwise(valence))
 
 
 def score_reviews_in_context(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(id, listing_id, sentiment) with negation and emphasis, for each review row given.
 
-    Each token carries the effects of the three tokens before it as a short text, so
-    tokens can meet the lexicon in any order and no review is gathered in one place.
+    Each token carries the three tokens before it, so tokens can meet the lexicon in
+    any order and no review is gathered in one place.  Effects are worked out only
+    for tokens that match a term.
     """
-    tokens, effects = F.col("tokens"), F.col("effects")
-    read = (reviews.select("id", "listing_id", F.col("comments").isNull().alias("silent"),
-                           whitespace_tokens(F.col("comments")).alias("tokens"))
-            .withColumn("effects", F.transform(tokens, _effect)))
-    before = F.transform(effects, lambda own, i: F.when(own == "-", F.concat(
-        *(F.coalesce(F.when(i >= k, F.get(effects, i - k)), F.lit("-")) for k in range(1, len(EMPHASIS) + 1)))))
-    words = F.filter(F.arrays_zip(tokens.alias("token"), before.alias("before")), lambda x: x["before"].isNotNull())
-    words = read.select("id", "listing_id", "silent", F.explode_outer(words).alias("word"))
-    words = words.select("id", "listing_id", "silent", F.col("word.token").alias("token"), F.col("word.before").alias("before"))
+    tokens, places = F.col("tokens"), range(1, len(EMPHASIS) + 1)
+    read = reviews.select("id", "listing_id", F.col("comments").isNull().alias("silent"),
+                          whitespace_tokens(F.col("comments")).alias("tokens"))
+    # The arrays are shifted by one token each; rows past the last token match nothing.
+    shifted = [F.concat(F.array(*[F.lit("")] * k), tokens).alias(f"before{k}") for k in places]
+    words = read.select("id", "listing_id", "silent", F.inline_outer(F.arrays_zip(tokens, *shifted)).alias("token", *[f"before{k}" for k in places]))
     exact = lexicon.select(F.col("term").alias("token"), F.col("valence").alias("exact"))
     stripped = lexicon.select(F.col("term").alias("bare"), F.col("valence").alias("stripped"))
-    return (words.join(exact, "token", "left")
-            .withColumn("bare", F.btrim("token", F.lit(SENTIMENT_STRIP))).join(stripped, "bare", "left")
-            .withColumn("valence", F.coalesce("exact", "stripped"))
-            .groupBy("id", "listing_id", "silent")
-            .agg(F.coalesce(F.sum(_in_context(F.col("valence"), F.col("before"))), F.lit(0.0)).alias("s"))
+    found = (words.join(exact, "token", "left")
+             .withColumn("bare", F.btrim("token", F.lit(SENTIMENT_STRIP))).join(stripped, "bare", "left")
+             .withColumn("valence", F.coalesce("exact", "stripped"))
+             .withColumn("valence", F.when(F.col("valence").isNotNull() & (_effect(F.col("token")) == "-"), F.col("valence"))))
+    for k, push in zip(places, EMPHASIS):
+        found = (found.withColumn("effect", F.when(F.col("valence").isNotNull(), _effect(F.col(f"before{k}"))))
+                 .withColumn("valence", _after(F.col("effect"), push)))
+    return (found.groupBy("id", "listing_id", "silent").agg(F.coalesce(F.sum("valence"), F.lit(0.0)).alias("s"))
             .select("id", "listing_id", F.when(~F.col("silent"), F.round(_compound(F.col("s")), 9)).alias("sentiment")))
 
 

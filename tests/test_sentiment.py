@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
@@ -37,3 +38,15 @@ def test_plain_reviews_score_as_without_context(spark, lexicon):
                                     "id long, listing_id long, comments string")
     plain, context = ({r["id"]: r["sentiment"] for r in f(reviews, lexicon).collect()} for f in (score_reviews, score_reviews_in_context))
     assert plain == pytest.approx(context, abs=1e-9)
+
+
+def test_scoring_in_context_is_compiled(spark, lexicon, capsys):
+    reviews = spark.createDataFrame([(1, 7, "not good")], "id long, listing_id long, comments string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        score_reviews_in_context(reviews, lexicon).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
